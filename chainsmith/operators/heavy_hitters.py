@@ -1,0 +1,49 @@
+"""Approximate heavy hitters with mergeable Misra-Gries summaries.
+
+Each task keeps at most ``k`` counters for the values it sees (vectorized
+``value_counts`` per Arrow batch, then the Misra-Gries reduction), so memory
+per task is bounded whatever the data size.  Summaries of all tasks are
+summed by a small aggregate.  Every estimate is an undercount by at most
+N / (k + 1) over the whole input, where N is the number of non-null values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SUMMARY_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("count", T.LongType())])
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the k largest counters, lowering all by the (k+1)-th largest count."""
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="stable")
+    cut = ordered.iloc[k]
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def _summarize(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            seen = batch["value"].dropna().value_counts()
+            if seen.empty:
+                continue
+            counters = counters.add(seen, fill_value=0).astype("int64")
+            counters = _reduce(counters, k)
+        yield pd.DataFrame({"value": counters.index.astype(str), "count": counters.values.astype("int64")})
+
+    return run
+
+
+def misra_gries(values: DataFrame, column: str, k: int) -> DataFrame:
+    """(value, count) estimates for ``column``: at most k per task before the merge."""
+    summaries = values.select(F.col(column).cast("string").alias("value")).mapInPandas(_summarize(k), SUMMARY_SCHEMA)
+    return summaries.groupBy("value").agg(F.sum("count").cast("long").alias("count"))
