@@ -205,18 +205,19 @@ def typed_blocks(accepted_pairs: DataFrame) -> DataFrame:
     return accepted_pairs.select("run_id", *typed_fields(F.col("block_result"), "blocks"))
 
 
-def _exploded(accepted_pairs: DataFrame, source: str, array: Column) -> DataFrame:
+def _exploded(accepted_pairs: DataFrame, array: Column, keep: list[str]) -> DataFrame:
     """Elements of a result array, each tagged with its block's run, number and time."""
     block = F.col("block_result")
     return accepted_pairs.select(
         "run_id",
+        *keep,
         hx.decode_quantity(jv.text(jv.field(block, "number"))).alias("_own_number"),
         hx.decode_block_time(jv.text(jv.field(block, "timestamp"))).alias("_own_time"),
         F.posexplode(array).alias("_pos", "_obj"),
     )
 
 
-def attach_block_time(rows: DataFrame, blocks: DataFrame, columns: list[str]) -> DataFrame:
+def attach_block_time(rows: DataFrame, blocks: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
     """Give each row the time of its run's accepted block whose number equals ``block_number``.
 
     Nearly every row sits inside the block it names, so its own block's time is
@@ -235,24 +236,35 @@ def attach_block_time(rows: DataFrame, blocks: DataFrame, columns: list[str]) ->
         .join(first, "run_id", "left")
         .withColumn("datetime", F.coalesce(F.col("_match_time"), F.col("_first_time")))
     )
-    return own.select("run_id", *columns).unionByName(other.select("run_id", *columns))
+    keep = keep or []
+    return own.select("run_id", *keep, *columns).unionByName(other.select("run_id", *keep, *columns))
+
+
+def transaction_rows(accepted_pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed transactions before the time lookup, with their own block's number and time."""
+    keep = keep or []
+    exploded = _exploded(accepted_pairs, jv.as_array(jv.field(F.col("block_result"), "transactions")), keep)
+    return exploded.select("run_id", *keep, "_own_number", "_own_time", *typed_fields(F.col("_obj"), "transactions"))
+
+
+def receipt_rows(accepted_pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed receipts before the time lookup, with their own block's number and time."""
+    keep = keep or []
+    exploded = _exploded(accepted_pairs, jv.as_array(F.col("receipts_result")), keep)
+    return exploded.select("run_id", *keep, "_own_number", "_own_time", *typed_fields(F.col("_obj"), "receipts"))
 
 
 def typed_transactions(accepted_pairs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Every transaction of an accepted block, typed, with its block's time."""
     if blocks is None:
         blocks = typed_blocks(accepted_pairs)
-    exploded = _exploded(accepted_pairs, "block", jv.as_array(jv.field(F.col("block_result"), "transactions")))
-    rows = exploded.select("run_id", "_own_number", "_own_time", *typed_fields(F.col("_obj"), "transactions"))
     cols = [f.column for f in wire_fields("transactions")] + ["datetime"]
-    return attach_block_time(rows, blocks, cols)
+    return attach_block_time(transaction_rows(accepted_pairs), blocks, cols)
 
 
 def typed_receipts(accepted_pairs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Every receipt of an accepted block, typed, logs as compact JSON text, with its block's time."""
     if blocks is None:
         blocks = typed_blocks(accepted_pairs)
-    exploded = _exploded(accepted_pairs, "receipts", jv.as_array(F.col("receipts_result")))
-    rows = exploded.select("run_id", "_own_number", "_own_time", *typed_fields(F.col("_obj"), "receipts"))
     cols = [f.column for f in wire_fields("receipts")] + ["datetime"]
-    return attach_block_time(rows, blocks, cols)
+    return attach_block_time(receipt_rows(accepted_pairs), blocks, cols)

@@ -1,0 +1,3 @@
+"""DuckDB statements of what some queries return, used to test them (filled below)."""
+
+ORACLES: dict[str, str] = {}

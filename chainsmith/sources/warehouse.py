@@ -13,13 +13,12 @@ write, so Parquet min/max statistics skip row groups for block-range filters.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsmith.schemas import INVOCATION_COLUMN, SORT_KEY, columns
 from chainsmith.session import shared_dir
+from chainsmith.sources.keyed_store import staging_name
 
 # Blocks per storage partition; a rewrite of a few blocks touches one such range.
 BLOCK_RANGE_SIZE = 100_000
@@ -107,9 +106,7 @@ def upsert_table(source: DataFrame, entity: str, table: str, key: str) -> None:
     ranges = touched.unionByName(moved).distinct()
     affected = stored.join(ranges, RANGE_COLUMN, "left_semi")
     merged = merge_by_key(affected.select(*source.columns), source, key)
-    staging = f"{table}_staging_{uuid.uuid4().hex}".replace("`", "")
-    staged_db, staged_name = staging.split(".", 1) if "." in staging else (None, staging)
-    staging_table = f"`{staged_db}`.`{staged_name}`" if staged_db else f"`{staged_name}`"
+    staging_table = staging_name(table)
     key_cols = list(SORT_KEY[entity])
     (
         merged.repartitionByRange(*key_cols)
