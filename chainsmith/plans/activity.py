@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chainsmith.functions import jsonvalue as jv
 from chainsmith.operators.heavy_hitters import misra_gries
+from chainsmith.plans import sql_fragments as _sql
 from chainsmith.plans.operations import PERCENTILE_ACCURACY
 from chainsmith.plans.warehouse import current
 
@@ -281,3 +282,89 @@ def hourly_gas_utilization(spark: SparkSession, root: str) -> DataFrame:
         F.col("gas_used").cast("double") / F.col("gas_limit").cast("double")
     )
     return out.withColumn("utilization", util.cast("double"))
+
+
+# DuckDB reference statements (inputs registered as views under their table names).
+_DAY = "(datetime AT TIME ZONE 'UTC')::DATE"
+
+DAILY_ACTIVITY_SQL = f"""WITH {_sql.CURRENT_CTES},
+t AS (SELECT block_hash, count(*) AS n FROM cur_txs GROUP BY block_hash),
+r AS (SELECT block_hash, sum(gas_used * effective_gas_price) AS fees, count(*) FILTER (WHERE NOT status) AS failed
+      FROM cur_receipts GROUP BY block_hash)
+SELECT (b.datetime AT TIME ZONE 'UTC')::DATE AS day, count(*) AS blocks,
+       count(*) FILTER (WHERE len(b.transaction_hashes) = 0) AS empty_blocks,
+       coalesce(sum(t.n), 0)::BIGINT AS transactions, coalesce(sum(b.gas_used), 0)::DECIMAL(38,0) AS gas_used,
+       coalesce(sum(r.fees), 0)::DECIMAL(38,0) AS fees_wei, coalesce(sum(r.failed), 0)::BIGINT AS failed
+FROM cur_blocks b LEFT JOIN t ON t.block_hash = b.hash LEFT JOIN r ON r.block_hash = b.hash GROUP BY 1"""
+
+_CALLS = f"""{_sql.CURRENT_CTES},
+calls AS (SELECT t.hash, t."from", t."to", r.status FROM cur_txs t LEFT JOIN cur_receipts r ON r.transaction_hash = t.hash)"""
+
+TOP_CALLED_ADDRESSES_SQL = f"""WITH {_CALLS},
+g AS (SELECT "to" AS to_address, count(*) AS calls, count(DISTINCT "from") AS distinct_senders,
+             count(*) FILTER (WHERE status = false) AS failed FROM calls WHERE "to" IS NOT NULL GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY calls DESC, to_address ASC))::INTEGER AS rank, to_address, calls, distinct_senders, failed
+FROM g ORDER BY calls DESC, to_address ASC LIMIT 20"""
+
+TOP_SENDING_ADDRESSES_SQL = f"""WITH {_sql.CURRENT_CTES},
+g AS (SELECT "from" AS from_address, count(*) AS transactions, coalesce(sum(value), 0)::DECIMAL(38,0) AS total_value,
+             count(*) FILTER (WHERE "to" IS NULL) AS creations FROM cur_txs GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY transactions DESC, from_address ASC))::INTEGER AS rank, from_address, transactions,
+       total_value, creations
+FROM g ORDER BY transactions DESC, from_address ASC LIMIT 20"""
+
+_ROLES = f"""{_sql.CURRENT_CTES},
+roles AS (SELECT "from" AS address, 'from' AS role, datetime FROM cur_txs WHERE "from" IS NOT NULL
+          UNION ALL SELECT "to", 'to', datetime FROM cur_txs WHERE "to" IS NOT NULL)"""
+
+ADDRESS_TOTALS_SQL = f"""WITH {_ROLES}
+SELECT address, count(*) FILTER (WHERE role = 'from') AS sent, count(*) FILTER (WHERE role = 'to') AS received,
+       min(datetime) AS first_seen, max(datetime) AS last_seen FROM roles GROUP BY address"""
+
+DAILY_NEW_ADDRESSES_SQL = f"""WITH {_ROLES},
+d AS (SELECT DISTINCT address, {_DAY} AS day FROM roles),
+firsts AS (SELECT address, min(day) AS day FROM d GROUP BY address)
+SELECT a.day, a.active, coalesce(n.new, 0) AS new
+FROM (SELECT day, count(*) AS active FROM d GROUP BY day) a
+LEFT JOIN (SELECT day, count(*) AS new FROM firsts GROUP BY day) n USING (day)"""
+
+CREATED_CONTRACTS_SQL = f"""WITH {_sql.CURRENT_CTES}
+SELECT t.hash, t."from", t.block_number, t.datetime, r.contract_address, r.status,
+       (length(regexp_replace(t.input, '^0x', '')) // 2)::BIGINT AS input_bytes
+FROM cur_txs t LEFT JOIN cur_receipts r ON r.transaction_hash = t.hash WHERE t."to" IS NULL"""
+
+FAILED_SHARE_BY_RECIPIENT_SQL = f"""WITH {_CALLS}
+SELECT "to" AS to_address, count(*) AS calls, count(status) AS with_receipt,
+       count(*) FILTER (WHERE status = false) AS failed,
+       CASE WHEN count(status) = 0 THEN NULL ELSE (count(*) FILTER (WHERE status = false))::DOUBLE / count(status) END AS failed_share
+FROM calls WHERE "to" IS NOT NULL GROUP BY 1"""
+
+PRODUCER_SHARES_SQL = f"""WITH {_sql.CURRENT_CTES}
+SELECT miner, count(*) AS blocks, count(*)::DOUBLE / (SELECT count(*) FROM cur_blocks) AS share,
+       min(number) AS first_number, max(number) AS last_number FROM cur_blocks GROUP BY miner"""
+
+INTERVAL_HISTOGRAM_SQL = f"""WITH {_sql.CURRENT_CTES}
+SELECT (epoch(b.datetime) - epoch(p.datetime))::BIGINT AS interval_seconds, count(*) AS n
+FROM cur_blocks b JOIN cur_blocks p ON p.number = b.number - 1 GROUP BY 1"""
+
+_LOGS = f"""{_sql.CURRENT_CTES},
+logs AS (
+  SELECT r.transaction_hash, (u.i - 1)::INTEGER AS position, r.block_number, r.logs[u.i] AS log
+  FROM cur_receipts r, unnest(range(1, len(r.logs) + 1)) AS u(i))"""
+
+LOG_ROWS_SQL = f"""WITH {_LOGS}
+SELECT transaction_hash, position, block_number, json_extract_string(log, '$.address') AS address,
+       json_extract_string(log, '$.topics[0]') AS topic0,
+       list_transform(json_extract(log, '$.topics[*]'), lambda x: json_extract_string(x, '$')) AS topics,
+       json_extract_string(log, '$.data') AS data, json_extract_string(log, '$.logIndex') AS log_index
+FROM logs"""
+
+LOG_SIGNATURE_COUNTS_SQL = f"""WITH {_LOGS}
+SELECT json_extract_string(log, '$.address') AS address, json_extract_string(log, '$.topics[0]') AS topic0,
+       count(*) AS logs, count(DISTINCT transaction_hash) AS transactions FROM logs GROUP BY 1, 2"""
+
+HOURLY_GAS_SQL = f"""WITH {_sql.CURRENT_CTES}
+SELECT date_trunc('hour', datetime AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS blocks,
+       sum(gas_used)::DECIMAL(38,0) AS gas_used, sum(gas_limit)::DECIMAL(38,0) AS gas_limit,
+       CASE WHEN sum(gas_limit) = 0 THEN NULL ELSE sum(gas_used)::DOUBLE / sum(gas_limit)::DOUBLE END AS utilization
+FROM cur_blocks GROUP BY 1"""

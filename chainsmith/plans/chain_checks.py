@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainsmith.functions import rpc
 from chainsmith.operators import ranges
 from chainsmith.operators import replies as rp
+from chainsmith.plans import sql_fragments as _sql
 from chainsmith.plans.indexing import paired_replies
 from chainsmith.plans.warehouse import current
 from chainsmith.sources import tables
@@ -226,3 +227,108 @@ def reindex_plan(spark: SparkSession, root: str) -> DataFrame:
         F.col("last.stage").alias("last_stage"),
         F.col("last.reason").alias("last_reason"),
     )
+
+
+# DuckDB reference statements (inputs registered as views under their table names).
+_ACCEPTED = _sql.PAIRED_CTES
+
+REORGED_NUMBERS_SQL = f"""WITH {_ACCEPTED},
+seen AS (
+  SELECT run_id, number, hash FROM landed_blocks
+  UNION ALL SELECT run_id, number, hash FROM accepted_blocks),
+s AS (SELECT seen.*, r.started_at FROM seen LEFT JOIN index_runs r USING (run_id))
+SELECT number, count(DISTINCT hash) AS n_hashes, list_sort(list_distinct(list(hash))) AS hashes,
+       arg_max(hash, (started_at, run_id)) AS latest_hash, min(started_at) AS first_seen, max(started_at) AS last_seen
+FROM s GROUP BY number HAVING count(DISTINCT hash) >= 2"""
+
+ORPHANED_TRANSACTIONS_SQL = f"""WITH {_sql.CURRENT_CTES}
+SELECT t.hash, t.block_hash, t.block_number, b.hash AS current_block_hash
+FROM cur_txs t LEFT JOIN cur_blocks b ON b.number = t.block_number
+WHERE t.block_hash NOT IN (SELECT hash FROM cur_blocks)"""
+
+UNPAIRED_TRANSACTIONS_SQL = f"""WITH {_sql.CURRENT_CTES}
+SELECT coalesce(t.hash, r.transaction_hash) AS hash,
+       CASE WHEN r.transaction_hash IS NULL THEN 'no_receipt' WHEN t.hash IS NULL THEN 'no_transaction'
+            ELSE 'block_differs' END AS problem,
+       t.block_hash AS tx_block_hash, r.block_hash AS receipt_block_hash
+FROM cur_txs t FULL OUTER JOIN cur_receipts r ON t.hash = r.transaction_hash
+WHERE t.hash IS NULL OR r.transaction_hash IS NULL OR t.block_hash IS DISTINCT FROM r.block_hash"""
+
+BLOCK_GAS_TOTALS_SQL = f"""WITH {_sql.CURRENT_CTES},
+g AS (SELECT block_hash, count(*) AS n, sum(gas_used) AS s, max(cumulative_gas_used) AS m FROM cur_receipts GROUP BY block_hash)
+SELECT b.number, b.hash, b.gas_used, coalesce(g.n, 0) AS n_receipts, coalesce(g.s, 0)::DECIMAL(38,0) AS receipts_gas,
+       coalesce(g.m, 0)::DECIMAL(20,0) AS max_cumulative,
+       b.gas_used = coalesce(g.s, 0) AND coalesce(g.s, 0) = coalesce(g.m, 0) AS consistent
+FROM cur_blocks b LEFT JOIN g ON g.block_hash = b.hash"""
+
+LISTED_TRANSACTION_COUNTS_SQL = f"""WITH {_sql.CURRENT_CTES},
+listed AS (SELECT b.hash AS block_hash, unnest(b.transaction_hashes) AS tx_hash FROM cur_blocks b),
+missing AS (SELECT block_hash, count(*) AS n FROM listed WHERE tx_hash NOT IN (SELECT hash FROM cur_txs) GROUP BY block_hash),
+stored AS (SELECT block_hash, count(*) AS n FROM cur_txs GROUP BY block_hash),
+extra AS (
+  SELECT t.block_hash, count(*) AS n FROM cur_txs t
+  WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.block_hash = t.block_hash AND l.tx_hash = t.hash)
+  GROUP BY t.block_hash)
+SELECT b.number, b.hash, len(b.transaction_hashes)::INTEGER AS listed, coalesce(s.n, 0) AS stored,
+       coalesce(m.n, 0) AS missing, coalesce(e.n, 0) AS extra, coalesce(m.n, 0) = 0 AND coalesce(e.n, 0) = 0 AS complete
+FROM cur_blocks b LEFT JOIN stored s ON s.block_hash = b.hash LEFT JOIN missing m ON m.block_hash = b.hash
+LEFT JOIN extra e ON e.block_hash = b.hash"""
+
+_DELIVERED = """delivered AS (
+  SELECT number::BIGINT AS number FROM landed_blocks UNION SELECT number::BIGINT FROM accepted_blocks)"""
+
+UNDELIVERED_STRETCHES_SQL = f"""WITH {_ACCEPTED}, {_DELIVERED},
+asked AS (SELECT DISTINCT unnest(range(start_number, start_number + block_count)) AS n FROM index_runs WHERE block_count > 0),
+todo AS (SELECT n FROM asked WHERE n NOT IN (SELECT number FROM delivered)),
+g AS (SELECT n, n - row_number() OVER (ORDER BY n) AS grp FROM todo)
+SELECT min(n) AS gap_start, max(n) AS gap_end, max(n) - min(n) + 1 AS missing FROM g GROUP BY grp"""
+
+PARENT_MISMATCHES_SQL = f"""WITH {_sql.CURRENT_CTES}
+SELECT b.number, b.hash, b.parent_hash, p.hash AS previous_hash
+FROM cur_blocks b JOIN cur_blocks p ON p.number = b.number - 1 WHERE p.hash <> b.parent_hash"""
+
+FALLBACK_TIMED_TRANSACTIONS_SQL = """WITH t AS (SELECT DISTINCT run_id, hash, block_number, block_hash, datetime FROM landed_transactions),
+miss AS (SELECT * FROM t WHERE NOT EXISTS (
+  SELECT 1 FROM landed_blocks b WHERE b.run_id = t.run_id AND b.number = t.block_number)),
+own AS (SELECT run_id, hash, min(datetime) AS own_block_time FROM landed_blocks GROUP BY run_id, hash)
+SELECT m.run_id, m.hash, m.block_number, m.block_hash, m.datetime, o.own_block_time,
+       (epoch(m.datetime) - epoch(o.own_block_time))::BIGINT AS shift
+FROM miss m LEFT JOIN own o ON o.run_id = m.run_id AND o.hash = m.block_hash"""
+
+LATE_BLOCKS_PER_RUN_SQL = """WITH l AS (SELECT DISTINCT run_id, number, datetime FROM landed_blocks),
+per_run AS (SELECT l.run_id, r.started_at, max(l.datetime) AS newest FROM l LEFT JOIN index_runs r USING (run_id) GROUP BY ALL),
+marks AS (SELECT run_id, started_at, max(newest) OVER (ORDER BY started_at NULLS FIRST, run_id
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM per_run)
+SELECT m.run_id, m.started_at, count(DISTINCT l.number) AS blocks, m.max_before,
+       count(DISTINCT l.number) FILTER (WHERE l.datetime <= m.max_before) AS late_blocks
+FROM marks m JOIN l USING (run_id) GROUP BY m.run_id, m.started_at, m.max_before"""
+
+RUN_LAG_SQL = """SELECT l.run_id, r.started_at, max(l.datetime) AS newest_block_time,
+  floor((epoch_us(r.started_at) - epoch_us(max(l.datetime))) / 1000000)::BIGINT AS lag_seconds,
+  floor((epoch_us(r.started_at) - epoch_us(max(l.datetime))) / 1000000) > 86400 AS backfill
+FROM landed_blocks l LEFT JOIN index_runs r USING (run_id) GROUP BY l.run_id, r.started_at"""
+
+RPC_REQUEST_BODIES_SQL = """SELECT run_id, n AS number, m AS method,
+  CASE WHEN m = 'eth_getBlockByNumber'
+       THEN '{"jsonrpc":"2.0","id":1,"method":"' || m || '","params":["0x' || lower(printf('%x', n)) || '",true]}'
+       ELSE '{"jsonrpc":"2.0","id":1,"method":"' || m || '","params":["0x' || lower(printf('%x', n)) || '"]}' END AS body
+FROM index_runs, unnest(range(start_number, start_number + block_count)) AS u(n),
+     unnest(['eth_getBlockByNumber', 'eth_getBlockReceipts']) AS v(m)
+WHERE block_count > 0"""
+
+RESTART_NUMBERS_SQL = f"""WITH {_ACCEPTED}, {_DELIVERED}
+SELECT run_id, n AS number,
+  '{{"jsonrpc":"2.0","id":1,"method":"eth_getBlockByNumber","params":["0x' || lower(printf('%x', n)) || '",true]}}' AS request_body
+FROM index_runs, unnest(range(start_number, start_number + block_count)) AS u(n)
+WHERE finished_at IS NULL AND block_count > 0 AND n NOT IN (SELECT number FROM delivered)"""
+
+NEVER_DELIVERED_REJECTIONS_SQL = f"""WITH {_ACCEPTED}, {_DELIVERED},
+rej AS (
+  SELECT p.run_id, p.requested_number AS number,
+         CASE WHEN block_reason IS NOT NULL THEN 'block' ELSE 'receipts' END AS stage,
+         coalesce(block_reason, receipts_reason) AS reason, r.started_at
+  FROM paired p LEFT JOIN index_runs r USING (run_id)
+  WHERE block_reason IS NOT NULL OR receipts_reason IS NOT NULL)
+SELECT number, count(DISTINCT run_id) AS attempts, arg_max(run_id, (started_at, run_id)) AS last_run_id,
+       arg_max(stage, (started_at, run_id)) AS last_stage, arg_max(reason, (started_at, run_id)) AS last_reason
+FROM rej WHERE number NOT IN (SELECT number FROM delivered) GROUP BY number"""

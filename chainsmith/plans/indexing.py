@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chainsmith.functions import hexcodec as hx
 from chainsmith.functions import jsonvalue as jv
 from chainsmith.operators import replies as rp
+from chainsmith.plans import sql_fragments as _sql
 from chainsmith.schemas import known_wire_names
 from chainsmith.sources import tables
 
@@ -180,3 +181,119 @@ def value_overflow_transactions(spark: SparkSession, root: str) -> DataFrame:
     )
     over = wired.where(hx.quantity_outcome(F.col("wire_value")) == "overflow")
     return over.select("run_id", "hash", "wire_value", hx.exact_decimal_text(F.col("wire_value")).alias("value_digits"))
+
+
+# DuckDB reference statements for the jobs above (inputs registered as views under their table names).
+
+_BLOCK_COLS = ", ".join(f'"{c}"' for c in ["run_id"] + [f.column for f in _sql.ENTITY_FIELDS["blocks"]])
+_TX_COLS = ", ".join(f'"{f.column}"' for f in _sql.ENTITY_FIELDS["transactions"])
+_RC_COLS = ", ".join(f'"{f.column}"' for f in _sql.ENTITY_FIELDS["receipts"])
+
+ACCEPTED_BLOCKS_SQL = f"""WITH {_sql.PAIRED_CTES}
+SELECT {_BLOCK_COLS} FROM accepted_blocks"""
+
+INDEXED_TRANSACTIONS_SQL = f"""WITH {_sql.PAIRED_CTES},
+tx_rows AS (
+  SELECT a.run_id, {_sql.typed('t', 'transactions')}
+  FROM accepted a, unnest(json_extract(a.block_result, '$.transactions[*]')) AS u(t))
+SELECT run_id, {_TX_COLS} FROM ({_sql.with_time('tx_rows')})"""
+
+INDEXED_RECEIPTS_SQL = f"""WITH {_sql.PAIRED_CTES},
+rc_rows AS (
+  SELECT a.run_id, {_sql.typed('r', 'receipts')}
+  FROM accepted a, unnest(json_extract(a.receipts_result, '$[*]')) AS u(r))
+SELECT run_id, {_RC_COLS} FROM ({_sql.with_time('rc_rows')})"""
+
+REJECTED_NUMBERS_SQL = f"""WITH {_sql.PAIRED_CTES}
+SELECT run_id, requested_number,
+       CASE WHEN block_reason IS NOT NULL THEN 'block' ELSE 'receipts' END AS stage,
+       coalesce(block_reason, receipts_reason) AS reason
+FROM paired WHERE block_reason IS NOT NULL OR receipts_reason IS NOT NULL"""
+
+RUN_SUMMARY_SQL = f"""WITH {_sql.PAIRED_CTES},
+j AS (SELECT *, block_reason IS NULL AND receipts_reason IS NULL AS ok FROM paired)
+SELECT run_id, count(*) AS requested, count(*) FILTER (WHERE ok) AS accepted_blocks,
+       count(*) - count(*) FILTER (WHERE ok) AS rejected,
+       coalesce(sum(json_array_length(block_result, '$.transactions')) FILTER (WHERE ok), 0)::BIGINT AS transactions,
+       coalesce(sum(json_array_length(receipts_result)) FILTER (WHERE ok), 0)::BIGINT AS receipts
+FROM j GROUP BY run_id"""
+
+RECONCILED_COUNTS_SQL = f"""WITH {_sql.PAIRED_CTES},
+runs_seen AS (SELECT DISTINCT run_id FROM paired),
+orig AS (
+  SELECT run_id, count(*) AS blocks, coalesce(sum(json_array_length(block_result, '$.transactions')), 0) AS transactions,
+         count(*) AS receipt_sets
+  FROM accepted GROUP BY run_id),
+typed_blocks AS (SELECT run_id, count(*) AS n FROM accepted_blocks GROUP BY run_id),
+typed_txs AS (
+  SELECT a.run_id, count(*) AS n FROM accepted a, unnest(json_extract(a.block_result, '$.transactions[*]')) AS u(t)
+  GROUP BY a.run_id),
+typed_sets AS (SELECT run_id, count(DISTINCT requested_number) AS n FROM accepted WHERE json_type(receipts_result) = 'ARRAY' GROUP BY run_id),
+e AS (
+  SELECT s.run_id, 'blocks' AS entity, coalesce(o.blocks, 0) AS original, coalesce(b.n, 0) AS transformed
+  FROM runs_seen s LEFT JOIN orig o USING (run_id) LEFT JOIN typed_blocks b USING (run_id)
+  UNION ALL
+  SELECT s.run_id, 'transactions', coalesce(o.transactions, 0), coalesce(t.n, 0)
+  FROM runs_seen s LEFT JOIN orig o USING (run_id) LEFT JOIN typed_txs t USING (run_id)
+  UNION ALL
+  SELECT s.run_id, 'receipt_sets', coalesce(o.receipt_sets, 0), coalesce(r.n, 0)
+  FROM runs_seen s LEFT JOIN orig o USING (run_id) LEFT JOIN typed_sets r USING (run_id))
+SELECT run_id, entity, original::BIGINT AS original, transformed::BIGINT AS transformed, original = transformed AS matched FROM e"""
+
+REPLY_OUTCOMES_SQL = f"""
+SELECT 'block' AS source, reply_id, run_id, requested_number, {_sql.outcome()} AS outcome FROM block_replies
+UNION ALL
+SELECT 'receipts', reply_id, run_id, requested_number, {_sql.outcome()} FROM receipt_replies"""
+
+_AUDIT_FIELDS = ", ".join(f"'{n}'" for n in AUDITED_QUANTITIES)
+QUANTITY_OUTCOME_COUNTS_SQL = f"""WITH ok_blocks AS (
+  SELECT json_extract(body, '$.result') AS result FROM block_replies WHERE {_sql.outcome()} = 'ok'),
+txs AS (SELECT t FROM ok_blocks, unnest(json_extract(result, '$.transactions[*]')) AS u(t)
+        WHERE json_type(result, '$.transactions') = 'ARRAY'),
+cells AS (SELECT f AS field, json_type(t, '$."' || f || '"') AS kind, json_extract_string(t, '$."' || f || '"') AS s
+          FROM txs, unnest([{_AUDIT_FIELDS}]) AS v(f))
+SELECT field,
+  CASE WHEN kind IS NULL OR kind = 'NULL' THEN 'missing'
+       WHEN kind <> 'VARCHAR' OR NOT regexp_matches(s, '^(0x)?\\+?[0-9a-fA-F]+$') THEN 'invalid'
+       WHEN length({_sql.hex_digits('s')}) > 16 THEN 'overflow'
+       ELSE 'ok' END AS outcome,
+  count(*) AS n
+FROM cells GROUP BY ALL"""
+
+_KNOWN = {e: ", ".join(f"'{w}'" for w in known_wire_names(e)) for e in ("blocks", "transactions", "receipts")}
+UNKNOWN_FIELD_COUNTS_SQL = f"""WITH b AS (
+  SELECT reply_id, json_extract(body, '$.result') AS result FROM block_replies WHERE {_sql.outcome()} = 'ok'),
+r AS (SELECT reply_id, json_extract(body, '$.result') AS result FROM receipt_replies WHERE {_sql.outcome()} = 'ok'),
+k AS (
+  SELECT reply_id, 'block' AS kind, unnest(json_keys(result)) AS field FROM b WHERE json_type(result) = 'OBJECT'
+  UNION ALL
+  SELECT reply_id, 'transaction', unnest(json_keys(t)) FROM b, unnest(json_extract(result, '$.transactions[*]')) AS u(t)
+  WHERE json_type(result, '$.transactions') = 'ARRAY' AND json_type(t) = 'OBJECT'
+  UNION ALL
+  SELECT reply_id, 'receipt', unnest(json_keys(o)) FROM r, unnest(json_extract(result, '$[*]')) AS u(o)
+  WHERE json_type(result) = 'ARRAY' AND json_type(o) = 'OBJECT')
+SELECT kind, field, count(*) AS n, min(reply_id) AS sample_reply_id FROM k
+WHERE NOT ((kind = 'block' AND field IN ({_KNOWN['blocks']}))
+        OR (kind = 'transaction' AND field IN ({_KNOWN['transactions']}))
+        OR (kind = 'receipt' AND field IN ({_KNOWN['receipts']})))
+GROUP BY kind, field"""
+
+OVERFLOWED_VALUES_SQL = f"""WITH {_sql.PAIRED_CTES},
+w AS (SELECT a.run_id, json_extract_string(t, '$.hash') AS hash, json_extract_string(t, '$.value') AS wire_value
+      FROM accepted a, unnest(json_extract(a.block_result, '$.transactions[*]')) AS u(t))
+SELECT run_id, hash, wire_value, (('0x' || {_sql.hex_digits('wire_value')})::UHUGEINT)::VARCHAR AS value_digits
+FROM w WHERE regexp_matches(wire_value, '^(0x)?\\+?[0-9a-fA-F]+$') AND length({_sql.hex_digits('wire_value')}) > 16"""
+
+STREAMED_ACCEPTED_BLOCKS_SQL = f"""WITH {_sql.PAIRED_CTES}
+SELECT run_id, number, hash, datetime, gas_used, transaction_hashes FROM accepted_blocks"""
+
+STREAMED_RUN_COUNTS_SQL = f"""WITH {_sql.PAIRED_CTES}
+SELECT run_id, count(*) AS requested, count(*) FILTER (WHERE block_reason IS NOT NULL) AS rejected_block,
+       count(*) FILTER (WHERE block_reason IS NULL AND receipts_reason IS NOT NULL) AS rejected_receipts
+FROM paired GROUP BY run_id"""
+
+ENDPOINT_HEADS_SQL = f"""WITH {_sql.PAIRED_CTES},
+a AS (SELECT b.*, r.endpoint, r.started_at FROM accepted_blocks b JOIN index_runs r USING (run_id))
+SELECT endpoint, max(number) AS head_number, arg_max(hash, (number, started_at, run_id)) AS head_hash,
+       arg_max(datetime, (number, started_at, run_id)) AS head_time, count(*) AS accepted
+FROM a GROUP BY endpoint"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainsmith.operators import replies as rp
+from chainsmith.plans import sql_fragments as _sql
 from chainsmith.plans.indexing import classified_replies, paired_replies
 from chainsmith.sources import tables
 
@@ -72,3 +73,31 @@ def run_rejection_rates(spark: SparkSession, root: str) -> DataFrame:
     )
     share = F.when(F.col("requested") == 0, F.lit(0.0)).otherwise(F.col("rejected") / F.col("requested"))
     return out.withColumn("rejected_share", share.cast("double"))
+
+
+# DuckDB reference statements (inputs registered as views under their table names).
+_REPLIES = f"""replies AS (
+  SELECT 'block' AS source, reply_id, run_id, requested_number, received_at, elapsed_ms, {_sql.outcome()} AS outcome
+  FROM block_replies
+  UNION ALL
+  SELECT 'receipts', reply_id, run_id, requested_number, received_at, elapsed_ms, {_sql.outcome()} FROM receipt_replies)"""
+
+OUTCOME_SHARES_SQL = f"""WITH {_REPLIES},
+c AS (SELECT r.endpoint, p.source, p.outcome, count(*) AS n FROM replies p LEFT JOIN index_runs r USING (run_id) GROUP BY ALL)
+SELECT endpoint, source, outcome, n, n::DOUBLE / sum(n) OVER (PARTITION BY endpoint, source) AS share FROM c"""
+
+REPEATED_CALLS_SQL = f"""WITH {_REPLIES}
+SELECT source, run_id, requested_number, count(*) AS attempts,
+       arg_min(outcome, (received_at, reply_id)) AS first_outcome, arg_max(outcome, (received_at, reply_id)) AS last_outcome,
+       arg_max(outcome, (received_at, reply_id)) = 'ok' AS recovered
+FROM replies GROUP BY source, run_id, requested_number HAVING count(*) > 1"""
+
+ENDPOINT_REJECTIONS_SQL = f"""WITH {_sql.PAIRED_CTES},
+per_run AS (
+  SELECT run_id, count(*) AS requested, count(*) FILTER (WHERE block_reason IS NOT NULL) AS rb,
+         count(*) FILTER (WHERE block_reason IS NULL AND receipts_reason IS NOT NULL) AS rr
+  FROM paired GROUP BY run_id)
+SELECT r.endpoint, count(*) AS runs, sum(requested)::BIGINT AS requested, sum(rb + rr)::BIGINT AS rejected,
+       sum(rb)::BIGINT AS rejected_block, sum(rr)::BIGINT AS rejected_receipts,
+       CASE WHEN sum(requested) = 0 THEN 0.0 ELSE sum(rb + rr)::DOUBLE / sum(requested) END AS rejected_share
+FROM per_run p LEFT JOIN index_runs r USING (run_id) GROUP BY r.endpoint"""

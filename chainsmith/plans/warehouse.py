@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsmith.operators.latest import latest_per_key
+from chainsmith.plans import sql_fragments as _sql
 from chainsmith.schemas import INVOCATION_COLUMN, LANDING_KEY, columns
 from chainsmith.sources import tables
 from chainsmith.sources import warehouse as wh
@@ -145,3 +146,59 @@ def index_to_warehouse_upsert(spark: SparkSession, root: str, invocation_id: str
     candidates = landed.unionByName(indexed.select(*landed.columns))
     merged = current_from(candidates, runs, "blocks")
     return stamped(merged, invocation_id).select(*INCREMENTAL_COLUMNS, INVOCATION_COLUMN)
+
+
+# DuckDB reference statements (inputs registered as views under their table names).
+def _refresh_sql(entity: str, table: str, key: str) -> str:
+    cols = ", ".join(f'"{c}"' for c in columns(entity))
+    return f"""WITH {_sql.latest_per_key_cte("cur", table, key)}
+SELECT {cols}, 'load-1' AS _invocation_id FROM cur"""
+
+
+REFRESHED_BLOCKS_SQL = _refresh_sql("blocks", "landed_blocks", "number")
+REFRESHED_TRANSACTIONS_SQL = _refresh_sql("transactions", "landed_transactions", "hash")
+REFRESHED_RECEIPTS_SQL = _refresh_sql("receipts", "landed_receipts", "transaction_hash")
+
+_CUT_CTE = """cut AS (
+  SELECT quantile_disc(r.started_at, 0.5) AS cut
+  FROM (SELECT DISTINCT run_id FROM landed_blocks) p JOIN index_runs r USING (run_id))"""
+
+_TARGET_CTE = """target AS (
+  SELECT l.* FROM landed_blocks l JOIN index_runs r USING (run_id), cut
+  WHERE r.started_at <= cut.cut
+  QUALIFY row_number() OVER (PARTITION BY l.number ORDER BY r.started_at DESC, l.run_id DESC) = 1)"""
+
+_INCREMENTAL_COLS = ", ".join(f'"{c}"' for c in INCREMENTAL_COLUMNS)
+_UPSERT_COLS = ", ".join(f'"{c}"' for c in UPSERT_COLUMNS)
+
+HIGH_WATER_APPEND_SQL = f"""WITH {_CUT_CTE}, {_TARGET_CTE},
+{_sql.latest_per_key_cte("source", "landed_blocks", "number")},
+mark AS (SELECT max(datetime) AS m FROM target)
+SELECT {_INCREMENTAL_COLS}, 'load-2' AS _invocation_id FROM source, mark
+WHERE mark.m IS NULL OR source.datetime > mark.m"""
+
+KEY_UPSERT_MERGE_SQL = f"""WITH {_CUT_CTE}, {_TARGET_CTE},
+source AS (
+  SELECT l.* FROM landed_blocks l JOIN index_runs r USING (run_id), cut
+  WHERE r.started_at > cut.cut
+  QUALIFY row_number() OVER (PARTITION BY l.number ORDER BY r.started_at DESC, l.run_id DESC) = 1)
+SELECT {_UPSERT_COLS}, 'load-2' AS _invocation_id FROM source
+UNION ALL
+SELECT {_UPSERT_COLS}, 'load-1' FROM target WHERE hash NOT IN (SELECT hash FROM source)"""
+
+INDEXED_MERGE_BLOCKS_SQL = f"""WITH {_sql.PAIRED_CTES},
+candidates AS (
+  SELECT run_id, number, hash, datetime, gas_used, base_fee_per_gas, parent_hash, transaction_hashes FROM landed_blocks
+  UNION ALL
+  SELECT run_id, number, hash, datetime, gas_used, base_fee_per_gas, parent_hash, transaction_hashes FROM accepted_blocks)
+SELECT {_INCREMENTAL_COLS}, 'load-2' AS _invocation_id FROM candidates c LEFT JOIN index_runs r USING (run_id)
+QUALIFY row_number() OVER (PARTITION BY c.number ORDER BY r.started_at DESC NULLS LAST, c.run_id DESC) = 1"""
+
+STREAMED_BLOCKS_SQL = f"""WITH {_sql.latest_per_key_cte("cur", "landed_blocks", "number")}
+SELECT number, hash, datetime, gas_used, parent_hash, transaction_hashes FROM cur"""
+
+LANDED_RECEIPTS_ROUND_TRIP_SQL = """SELECT run_id, transaction_hash, block_number, status, logs, contract_address, "to", datetime
+FROM landed_receipts"""
+
+LANDED_BLOCKS_SCAN_SQL = """SELECT run_id, number, hash, base_fee_per_gas, datetime, gas_used, transaction_hashes, uncles, extra_data
+FROM landed_blocks"""
