@@ -284,16 +284,5 @@ w AS (SELECT a.run_id, json_extract_string(t, '$.hash') AS hash, json_extract_st
 SELECT run_id, hash, wire_value, (('0x' || {_sql.hex_digits('wire_value')})::UHUGEINT)::VARCHAR AS value_digits
 FROM w WHERE regexp_matches(wire_value, '^(0x)?\\+?[0-9a-fA-F]+$') AND length({_sql.hex_digits('wire_value')}) > 16"""
 
-STREAMED_ACCEPTED_BLOCKS_SQL = f"""WITH {_sql.PAIRED_CTES}
-SELECT run_id, number, hash, datetime, gas_used, transaction_hashes FROM accepted_blocks"""
-
-STREAMED_RUN_COUNTS_SQL = f"""WITH {_sql.PAIRED_CTES}
-SELECT run_id, count(*) AS requested, count(*) FILTER (WHERE block_reason IS NOT NULL) AS rejected_block,
-       count(*) FILTER (WHERE block_reason IS NULL AND receipts_reason IS NOT NULL) AS rejected_receipts
-FROM paired GROUP BY run_id"""
-
-ENDPOINT_HEADS_SQL = f"""WITH {_sql.PAIRED_CTES},
-a AS (SELECT b.*, r.endpoint, r.started_at FROM accepted_blocks b JOIN index_runs r USING (run_id))
-SELECT endpoint, max(number) AS head_number, arg_max(hash, (number, started_at, run_id)) AS head_hash,
-       arg_max(datetime, (number, started_at, run_id)) AS head_time, count(*) AS accepted
-FROM a GROUP BY endpoint"""
+
+

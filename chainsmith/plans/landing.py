@@ -21,3 +21,8 @@ def landing_round_trip_receipts(spark: SparkSession, root: str) -> DataFrame:
     records = tables.landed(spark, root, "receipts")
     folder = scratch_path(spark, "landing-receipts")
     return land_and_read(spark, records, "receipts", folder).select(*ROUND_TRIP_COLUMNS)
+
+
+# DuckDB reference statement: the round trip returns the landed rows unchanged.
+LANDED_RECEIPTS_ROUND_TRIP_SQL = """SELECT run_id, transaction_hash, block_number, status, logs, contract_address, "to", datetime
+FROM landed_receipts"""

@@ -194,11 +194,5 @@ candidates AS (
 SELECT {_INCREMENTAL_COLS}, 'load-2' AS _invocation_id FROM candidates c LEFT JOIN index_runs r USING (run_id)
 QUALIFY row_number() OVER (PARTITION BY c.number ORDER BY r.started_at DESC NULLS LAST, c.run_id DESC) = 1"""
 
-STREAMED_BLOCKS_SQL = f"""WITH {_sql.latest_per_key_cte("cur", "landed_blocks", "number")}
-SELECT number, hash, datetime, gas_used, parent_hash, transaction_hashes FROM cur"""
 
-LANDED_RECEIPTS_ROUND_TRIP_SQL = """SELECT run_id, transaction_hash, block_number, status, logs, contract_address, "to", datetime
-FROM landed_receipts"""
 
-LANDED_BLOCKS_SCAN_SQL = """SELECT run_id, number, hash, base_fee_per_gas, datetime, gas_used, transaction_hashes, uncles, extra_data
-FROM landed_blocks"""
