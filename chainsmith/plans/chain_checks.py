@@ -27,7 +27,7 @@ def reorg_report(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(accepted_blocks(spark, root).select("run_id", "number", "hash"))
         .join(runs, "run_id", "left")
     )
-    order = F.struct(F.col("started_at"), F.col("run_id"))
+    order = F.struct(F.col("started_at"), F.col("run_id"), F.col("hash"))
     # Reduce to one row per (number, hash) first: a hash seen by many runs shuffles once.
     per_hash = seen.groupBy("number", "hash").agg(
         F.max(order).alias("last_order"), F.min("started_at").alias("first_seen"), F.max("started_at").alias("last_seen")
@@ -238,7 +238,7 @@ seen AS (
   UNION ALL SELECT run_id, number, hash FROM accepted_blocks),
 s AS (SELECT seen.*, r.started_at FROM seen LEFT JOIN index_runs r USING (run_id))
 SELECT number, count(DISTINCT hash) AS n_hashes, list_sort(list_distinct(list(hash))) AS hashes,
-       arg_max(hash, (started_at, run_id)) AS latest_hash, min(started_at) AS first_seen, max(started_at) AS last_seen
+       arg_max(hash, (started_at, run_id, hash)) AS latest_hash, min(started_at) AS first_seen, max(started_at) AS last_seen
 FROM s GROUP BY number HAVING count(DISTINCT hash) >= 2"""
 
 ORPHANED_TRANSACTIONS_SQL = f"""WITH {_sql.CURRENT_CTES}
