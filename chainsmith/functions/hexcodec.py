@@ -39,11 +39,10 @@ def significant_digits(text: Column | str) -> Column:
 def quantity_outcome(text: Column | str) -> Column:
     """'missing', 'invalid', 'overflow' or 'ok' for quantity text (null text is missing)."""
     t = _col(text)
-    digits = significant_digits(t)
     return (
         F.when(t.isNull(), F.lit("missing"))
-        .when(digits.isNull(), F.lit("invalid"))
-        .when(F.length(digits) > 16, F.lit("overflow"))
+        .when(~t.rlike(VALID_HEX), F.lit("invalid"))
+        .when(F.length(F.regexp_extract(t, SIGNIFICANT_DIGITS, 1)) > 16, F.lit("overflow"))
         .otherwise(F.lit("ok"))
     )
 
@@ -51,13 +50,11 @@ def quantity_outcome(text: Column | str) -> Column:
 def decode_quantity(text: Column | str) -> Column:
     """Hex text to ``decimal(20,0)``: invalid or overflowing text gives 0, null stays null."""
     t = _col(text)
-    digits = significant_digits(t)
-    decoded = F.conv(F.when(digits == "", F.lit("0")).otherwise(digits), 16, 10).cast(QUANTITY)
-    return (
-        F.when(t.isNull(), F.lit(None).cast(QUANTITY))
-        .when(digits.isNull() | (F.length(digits) > 16), F.lit(0).cast(QUANTITY))
-        .otherwise(decoded)
-    )
+    digits = F.regexp_extract(t, SIGNIFICANT_DIGITS, 1)
+    usable = t.rlike(VALID_HEX) & (F.length(digits) <= 16)
+    # Empty digits (all zeros) give a null conv, read as 0; 16 digits never overflow conv.
+    value = F.coalesce(F.conv(F.when(usable, digits), 16, 10).cast(QUANTITY), F.lit(0).cast(QUANTITY))
+    return F.when(t.isNotNull(), value)
 
 
 def decode_status(text: Column | str) -> Column:
@@ -68,10 +65,8 @@ def decode_status(text: Column | str) -> Column:
 def decode_block_time(text: Column | str) -> Column:
     """Hex Unix seconds to a UTC timestamp; values past 4294967295 (or invalid) give the epoch."""
     seconds = decode_quantity(text)
-    in_range = seconds <= F.lit(MAX_UNIX_SECONDS).cast(QUANTITY)
-    return F.when(seconds.isNull(), F.lit(None).cast(T.TimestampType())).otherwise(
-        F.timestamp_seconds(F.when(in_range, seconds).otherwise(F.lit(0)).cast("long"))
-    )
+    in_range = F.when(seconds <= F.lit(MAX_UNIX_SECONDS).cast(QUANTITY), seconds).otherwise(F.lit(0).cast(QUANTITY))
+    return F.timestamp_seconds(F.when(seconds.isNotNull(), in_range).cast("long"))
 
 
 @F.pandas_udf(T.StringType())

@@ -52,9 +52,16 @@ MISSING = "missing"
 
 
 def classify(replies: DataFrame) -> DataFrame:
-    """Add ``outcome`` and the parsed ``result`` (variant) to each reply row."""
-    v = jv.parse(F.col("body"))
-    result = jv.field(v, "result")
+    """Add ``outcome`` and the parsed ``result`` (variant) to each reply row.
+
+    The body is parsed exactly once per row: later expressions refer to the
+    parsed column, never to the parse expression itself, so the optimizer
+    cannot copy the parse into every field check.
+    """
+    parsed = replies.withColumn("_v", jv.parse(F.col("body"))).withColumn(
+        "_result", jv.field(F.col("_v"), "result")
+    )
+    v, result = F.col("_v"), F.col("_result")
     outcome = (
         F.when(F.col("error").isNotNull() | F.col("body").isNull(), F.lit(TRANSPORT))
         .when(v.isNull(), F.lit(NOT_JSON))
@@ -63,10 +70,9 @@ def classify(replies: DataFrame) -> DataFrame:
         .otherwise(F.lit(OK))
     )
     return (
-        replies.withColumn("_v", v)
-        .withColumn("outcome", outcome)
-        .withColumn("result", F.when(F.col("outcome") == OK, jv.field(F.col("_v"), "result")))
-        .drop("_v")
+        parsed.withColumn("outcome", outcome)
+        .withColumn("result", F.when(F.col("outcome") == OK, result))
+        .drop("_v", "_result")
     )
 
 
@@ -134,14 +140,21 @@ def pair_replies(block_replies: DataFrame, receipt_replies: DataFrame) -> DataFr
 
     Columns: run_id, requested_number, block_result, receipts_result (variants,
     null unless usable), block_reason, receipts_reason (null when usable).
+    Both tables are hash-partitioned once on (run_id, requested_number); the
+    retry window and the pairing join reuse that partitioning, so the bodies
+    cross the network once.  Each body is parsed once, right after that
+    shuffle and below the window, so every check above the window reads the
+    parsed column instead of parsing again.
     """
-    b = counted(classify(block_replies.select(*REPLY_KEY, "reply_id", "received_at", "body", "error")))
+    cols = [*REPLY_KEY, "reply_id", "received_at", "body", "error"]
+    parts = int(block_replies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    b = counted(classify(block_replies.select(*cols).repartition(parts, *REPLY_KEY)).drop("body", "error"))
     b = b.select(
         *REPLY_KEY,
         _verdict(F.col("outcome"), block_result_ok(F.col("result"))).alias("block_reason"),
         F.col("result").alias("block_result"),
     )
-    r = counted(classify(receipt_replies.select(*REPLY_KEY, "reply_id", "received_at", "body", "error")))
+    r = counted(classify(receipt_replies.select(*cols).repartition(parts, *REPLY_KEY)).drop("body", "error"))
     r = r.select(
         *REPLY_KEY,
         _verdict(F.col("outcome"), receipts_result_ok(F.col("result"))).alias("receipts_reason"),
@@ -177,22 +190,27 @@ def rejections(paired: DataFrame) -> DataFrame:
 
 
 def typed_value(obj: Column, f: Field) -> Column:
-    """Decode one wire field of a validated object into its table type."""
-    value = jv.field(obj, f.wire)
-    if f.kind == TEXT:
-        return jv.text(value)
-    if f.kind == QTY:
-        return hx.decode_quantity(jv.text(value))
-    if f.kind == TIME:
-        return hx.decode_block_time(jv.text(value))
-    if f.kind == STATUS:
-        return hx.decode_status(jv.text(value))
+    """Decode one wire field of a validated object into its table type.
+
+    Validation has already proven every scalar field a JSON string (or an
+    absent / null optional), so the string is read directly.
+    """
+    path = "$." + f.wire
+    if f.kind in (TEXT, QTY, TIME, STATUS):
+        text = F.try_variant_get(obj, path, "string")
+        if f.kind == TEXT:
+            return text
+        if f.kind == QTY:
+            return hx.decode_quantity(text)
+        if f.kind == TIME:
+            return hx.decode_block_time(text)
+        return hx.decode_status(text)
     if f.kind == TEXT_LIST:
-        return F.transform(jv.as_array(value), lambda x: jv.text(x))
+        return F.try_variant_get(obj, path, "array<string>")
     if f.kind == TX_LIST:
-        return F.transform(jv.as_array(value), lambda t: jv.text(jv.field(t, "hash")))
+        return F.transform(jv.as_array(jv.field(obj, f.wire)), lambda t: F.try_variant_get(t, "$.hash", "string"))
     if f.kind == LOGS:
-        return F.transform(jv.as_array(value), lambda x: jv.compact_text(x))
+        return F.transform(jv.as_array(jv.field(obj, f.wire)), lambda x: jv.compact_text(x))
     raise ValueError(f.kind)
 
 
@@ -205,15 +223,20 @@ def typed_blocks(accepted_pairs: DataFrame) -> DataFrame:
     return accepted_pairs.select("run_id", *typed_fields(F.col("block_result"), "blocks"))
 
 
-def _exploded(accepted_pairs: DataFrame, array: Column, keep: list[str]) -> DataFrame:
-    """Elements of a result array, each tagged with its block's run, number and time."""
+def _exploded(accepted_pairs: DataFrame, array: Column, keep: list[str], outer: bool = False) -> DataFrame:
+    """Elements of a result array, each tagged with its block's run, number and time.
+
+    With ``outer``, a block whose array is empty still yields one row with a
+    null element, so that the block's number and time stay visible.
+    """
     block = F.col("block_result")
+    explode = F.posexplode_outer if outer else F.posexplode
     return accepted_pairs.select(
         "run_id",
         *keep,
-        hx.decode_quantity(jv.text(jv.field(block, "number"))).alias("_own_number"),
-        hx.decode_block_time(jv.text(jv.field(block, "timestamp"))).alias("_own_time"),
-        F.posexplode(array).alias("_pos", "_obj"),
+        hx.decode_quantity(F.try_variant_get(block, "$.number", "string")).alias("_own_number"),
+        hx.decode_block_time(F.try_variant_get(block, "$.timestamp", "string")).alias("_own_time"),
+        explode(array).alias("_pos", "_obj"),
     )
 
 
@@ -240,31 +263,44 @@ def attach_block_time(rows: DataFrame, blocks: DataFrame, columns: list[str], ke
     return own.select("run_id", *keep, *columns).unionByName(other.select("run_id", *keep, *columns))
 
 
-def transaction_rows(accepted_pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def transaction_rows(accepted_pairs: DataFrame, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
     """Typed transactions before the time lookup, with their own block's number and time."""
     keep = keep or []
-    exploded = _exploded(accepted_pairs, jv.as_array(jv.field(F.col("block_result"), "transactions")), keep)
-    return exploded.select("run_id", *keep, "_own_number", "_own_time", *typed_fields(F.col("_obj"), "transactions"))
+    exploded = _exploded(accepted_pairs, jv.as_array(jv.field(F.col("block_result"), "transactions")), keep, outer)
+    return exploded.select(
+        "run_id", *keep, "_own_number", "_own_time", "_pos", *typed_fields(F.col("_obj"), "transactions")
+    )
 
 
-def receipt_rows(accepted_pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def receipt_rows(accepted_pairs: DataFrame, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
     """Typed receipts before the time lookup, with their own block's number and time."""
     keep = keep or []
-    exploded = _exploded(accepted_pairs, jv.as_array(F.col("receipts_result")), keep)
-    return exploded.select("run_id", *keep, "_own_number", "_own_time", *typed_fields(F.col("_obj"), "receipts"))
+    exploded = _exploded(accepted_pairs, jv.as_array(F.col("receipts_result")), keep, outer)
+    return exploded.select("run_id", *keep, "_own_number", "_own_time", "_pos", *typed_fields(F.col("_obj"), "receipts"))
+
+
+def _timed(rows: DataFrame, entity: str, blocks: DataFrame | None) -> DataFrame:
+    """Attach block times to exploded rows that were checkpointed once.
+
+    The rows carry their own block's number and time, and empty blocks keep a
+    placeholder row, so the run's block times come from the same rows and no
+    reply body is parsed twice.
+    """
+    from chainsmith.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    if blocks is None:
+        blocks = rows.select("run_id", F.col("_own_number").alias("number"), F.col("_own_time").alias("datetime")).distinct()
+    cols = [f.column for f in wire_fields(entity)] + ["datetime"]
+    return attach_block_time(rows.where(F.col("_pos").isNotNull()), blocks, cols)
 
 
 def typed_transactions(accepted_pairs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Every transaction of an accepted block, typed, with its block's time."""
-    if blocks is None:
-        blocks = typed_blocks(accepted_pairs)
-    cols = [f.column for f in wire_fields("transactions")] + ["datetime"]
-    return attach_block_time(transaction_rows(accepted_pairs), blocks, cols)
+    return _timed(transaction_rows(accepted_pairs, outer=blocks is None), "transactions", blocks)
 
 
 def typed_receipts(accepted_pairs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Every receipt of an accepted block, typed, logs as compact JSON text, with its block's time."""
-    if blocks is None:
-        blocks = typed_blocks(accepted_pairs)
-    cols = [f.column for f in wire_fields("receipts")] + ["datetime"]
-    return attach_block_time(receipt_rows(accepted_pairs), blocks, cols)
+    return _timed(receipt_rows(accepted_pairs, outer=blocks is None), "receipts", blocks)
