@@ -14,16 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainsmith.operators.joins import sized_broadcast
+
 
 def with_run_order(df: DataFrame, runs: DataFrame) -> DataFrame:
     """Attach each row's run ``started_at`` (null for a run missing from ``runs``).
 
-    ``runs`` has one narrow row per run; Spark broadcasts it only while its
-    measured size stays under the broadcast threshold and sort-merge joins it
-    otherwise.
+    ``runs`` has one narrow row per run and is broadcast behind a row-count
+    check, so the landed rows are not shuffled on run_id.
     """
     order = runs.select("run_id", F.col("started_at").alias("_run_started_at"))
-    return df.join(order, "run_id", "left")
+    return df.join(sized_broadcast(order), "run_id", "left")
 
 
 def latest_per_key(df: DataFrame, runs: DataFrame, key: str | list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainsmith.functions import rpc
 from chainsmith.operators import ranges
 from chainsmith.operators import replies as rp
+from chainsmith.operators.joins import sized_broadcast
 from chainsmith.plans import sql_fragments as _sql
 from chainsmith.plans.indexing import paired_replies
 from chainsmith.plans.warehouse import current
@@ -25,7 +26,7 @@ def reorg_report(spark: SparkSession, root: str) -> DataFrame:
         tables.landed(spark, root, "blocks")
         .select("run_id", "number", "hash")
         .unionByName(accepted_blocks(spark, root).select("run_id", "number", "hash"))
-        .join(runs, "run_id", "left")
+        .join(sized_broadcast(runs), "run_id", "left")
     )
     order = F.struct(F.col("started_at"), F.col("run_id"), F.col("hash"))
     # Reduce to one row per (number, hash) first: a hash seen by many runs shuffles once.
@@ -179,7 +180,7 @@ def late_landed_rows(spark: SparkSession, root: str) -> DataFrame:
     # One row per run: a global ordering of runs, not of blocks.
     w = Window.orderBy(F.col("started_at").asc_nulls_first(), "run_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_run.withColumn("max_before", F.max("newest").over(w)).select("run_id", "started_at", "max_before")
-    counted = landed.join(marks, "run_id").groupBy("run_id", "started_at", "max_before").agg(
+    counted = landed.join(sized_broadcast(marks), "run_id").groupBy("run_id", "started_at", "max_before").agg(
         F.count_distinct("number").alias("blocks"),
         F.count_distinct(F.when(F.col("datetime") <= F.col("max_before"), F.col("number"))).alias("late_blocks"),
     )
@@ -217,7 +218,7 @@ def reindex_plan(spark: SparkSession, root: str) -> DataFrame:
     """Rejected numbers that no run ever delivered, with their last rejection."""
     runs = tables.runs(spark, root).select("run_id", "started_at")
     rejected = rp.rejections(paired_replies(spark, root)).withColumnRenamed("requested_number", "number")
-    never = rejected.join(delivered_numbers(spark, root), "number", "left_anti").join(runs, "run_id", "left")
+    never = rejected.join(delivered_numbers(spark, root), "number", "left_anti").join(sized_broadcast(runs), "run_id", "left")
     order = F.struct(F.col("started_at"), F.col("run_id"))
     last = F.max_by(F.struct("run_id", "stage", "reason"), order)
     return never.groupBy("number").agg(F.count_distinct("run_id").alias("attempts"), last.alias("last")).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainsmith.operators import replies as rp
+from chainsmith.operators.joins import sized_broadcast
 from chainsmith.plans import sql_fragments as _sql
 from chainsmith.plans.indexing import classified_replies, paired_replies
 from chainsmith.sources import tables
@@ -15,7 +16,7 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def _endpoints(spark: SparkSession, root: str) -> DataFrame:
-    return tables.runs(spark, root).select("run_id", "endpoint")
+    return sized_broadcast(tables.runs(spark, root).select("run_id", "endpoint"))
 
 
 def rpc_error_breakdown(spark: SparkSession, root: str) -> DataFrame:

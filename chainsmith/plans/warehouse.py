@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainsmith.operators.joins import sized_broadcast
 from chainsmith.operators.latest import latest_per_key
 from chainsmith.plans import sql_fragments as _sql
 from chainsmith.schemas import INVOCATION_COLUMN, LANDING_KEY, columns
@@ -75,7 +76,7 @@ def runs_split(runs: DataFrame, cut) -> tuple[DataFrame, DataFrame]:
 
 
 def _landed_of(landed: DataFrame, some_runs: DataFrame) -> DataFrame:
-    return landed.join(some_runs.select("run_id"), "run_id", "left_semi")
+    return landed.join(sized_broadcast(some_runs.select("run_id")), "run_id", "left_semi")
 
 
 def rows_after_high_water(source: DataFrame, target: DataFrame | None) -> DataFrame:
