@@ -92,7 +92,7 @@ def _wire_ok(obj: Column, f: Field) -> Column:
     if f.kind in (TEXT, QTY, TIME, STATUS):
         ok = jv.is_string(value)
     elif f.kind == TEXT_LIST:
-        ok = F.coalesce(F.forall(jv.as_array(value), lambda x: jv.is_string(x)), F.lit(False))
+        ok = jv.is_array(value)
     elif f.kind == TX_LIST:
         ok = F.coalesce(F.forall(jv.as_array(value), transaction_ok), F.lit(False))
     elif f.kind == LOGS:
@@ -206,7 +206,10 @@ def typed_value(obj: Column, f: Field) -> Column:
             return hx.decode_block_time(text)
         return hx.decode_status(text)
     if f.kind == TEXT_LIST:
-        return F.try_variant_get(obj, path, "array<string>")
+        # Strings are copied; any other element is kept as its JSON text.
+        return F.transform(
+            jv.as_array(jv.field(obj, f.wire)), lambda x: F.coalesce(F.try_variant_get(x, "$", "string"), F.to_json(x))
+        )
     if f.kind == TX_LIST:
         return F.transform(jv.as_array(jv.field(obj, f.wire)), lambda t: F.try_variant_get(t, "$.hash", "string"))
     if f.kind == LOGS:

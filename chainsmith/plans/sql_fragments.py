@@ -39,10 +39,7 @@ def field_ok(obj: str, wire: str, kind: str, optional: bool) -> str:
     if kind in (TEXT, QTY, TIME, STATUS):
         ok = is_str(obj, wire)
     elif kind == TEXT_LIST:
-        ok = (
-            f"(coalesce({t} = 'ARRAY', false) AND coalesce(list_bool_and(list_transform("
-            f"json_extract({obj}, '$.\"{wire}\"[*]'), lambda u: json_type(u) = 'VARCHAR')), true))"
-        )
+        ok = f"coalesce({t} = 'ARRAY', false)"
     elif kind == TX_LIST:
         inner = " AND ".join(field_ok("t", f.wire, f.kind, f.optional) for f in wire_fields("transactions"))
         ok = (
@@ -77,7 +74,7 @@ def typed(obj: str, entity: str) -> str:
         elif f.kind == STATUS:
             e = f"({decode(s)} = 1)"
         elif f.kind == TEXT_LIST:
-            e = f"list_transform(json_extract({obj}, '$.\"{f.wire}\"[*]'), lambda u: json_extract_string(u, '$'))"
+            e = f"list_transform(json_extract({obj}, '$.\"{f.wire}\"[*]'), lambda u: coalesce(json_extract_string(u, '$'), json(u)::VARCHAR))"
         elif f.kind == TX_LIST:
             e = f"list_transform(json_extract({obj}, '$.\"{f.wire}\"[*]'), lambda t: json_extract_string(t, '$.hash'))"
         elif f.kind == LOGS:
