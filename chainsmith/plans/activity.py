@@ -368,3 +368,21 @@ SELECT date_trunc('hour', datetime AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hou
        sum(gas_used)::DECIMAL(38,0) AS gas_used, sum(gas_limit)::DECIMAL(38,0) AS gas_limit,
        CASE WHEN sum(gas_limit) = 0 THEN NULL ELSE sum(gas_used)::DOUBLE / sum(gas_limit)::DOUBLE END AS utilization
 FROM cur_blocks GROUP BY 1"""
+
+
+def base_fee_burn_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: blocks, blocks without a base fee, and wei burned (base fee times gas used)."""
+    blocks = current(spark, root, "blocks")
+    burned = F.coalesce(F.col("base_fee_per_gas"), F.lit(0)) * F.col("gas_used")
+    return blocks.groupBy(_day()).agg(
+        F.count("*").alias("blocks"),
+        F.count_if(F.col("base_fee_per_gas").isNull()).alias("blocks_without_base_fee"),
+        F.coalesce(F.sum(burned), F.lit(0)).cast(WIDE).alias("burned_wei"),
+    )
+
+
+BASE_FEE_BURN_SQL = f"""WITH {_sql.CURRENT_CTES}
+SELECT (datetime AT TIME ZONE 'UTC')::DATE AS day, count(*) AS blocks,
+       count(*) FILTER (WHERE base_fee_per_gas IS NULL) AS blocks_without_base_fee,
+       coalesce(sum(coalesce(base_fee_per_gas, 0) * gas_used), 0)::DECIMAL(38,0) AS burned_wei
+FROM cur_blocks GROUP BY 1"""

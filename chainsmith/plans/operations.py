@@ -102,3 +102,26 @@ SELECT r.endpoint, count(*) AS runs, sum(requested)::BIGINT AS requested, sum(rb
        sum(rb)::BIGINT AS rejected_block, sum(rr)::BIGINT AS rejected_receipts,
        CASE WHEN sum(requested) = 0 THEN 0.0 ELSE sum(rb + rr)::DOUBLE / sum(requested) END AS rejected_share
 FROM per_run p LEFT JOIN index_runs r USING (run_id) GROUP BY r.endpoint"""
+
+
+def run_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per indexing run: requested blocks, seconds from start to finish, and blocks per second.
+
+    Unfinished runs have null duration and rate; a zero-length run has a null rate.
+    """
+    runs = tables.runs(spark, root)
+    seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1_000_000
+    return runs.select(
+        "run_id",
+        "endpoint",
+        F.col("block_count").alias("requested"),
+        seconds.cast("double").alias("duration_seconds"),
+        F.when(seconds > 0, F.col("block_count") / seconds).cast("double").alias("blocks_per_second"),
+    )
+
+
+RUN_DURATIONS_SQL = """SELECT run_id, endpoint, block_count AS requested,
+       (epoch_us(finished_at) - epoch_us(started_at)) / 1000000.0 AS duration_seconds,
+       CASE WHEN epoch_us(finished_at) - epoch_us(started_at) > 0
+            THEN block_count / ((epoch_us(finished_at) - epoch_us(started_at)) / 1000000.0) END AS blocks_per_second
+FROM index_runs"""
