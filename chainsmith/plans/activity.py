@@ -284,7 +284,7 @@ def hourly_gas_utilization(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("utilization", util.cast("double"))
 
 
-# DuckDB reference statements (inputs registered as views under their table names).
+# DuckDB statements of the expected results (inputs registered as views under their table names).
 _DAY = "(datetime AT TIME ZONE 'UTC')::DATE"
 
 DAILY_ACTIVITY_SQL = f"""WITH {_sql.CURRENT_CTES},

@@ -230,7 +230,7 @@ def reindex_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# DuckDB reference statements (inputs registered as views under their table names).
+# DuckDB statements of the expected results (inputs registered as views under their table names).
 _ACCEPTED = _sql.PAIRED_CTES
 
 REORGED_NUMBERS_SQL = f"""WITH {_ACCEPTED},

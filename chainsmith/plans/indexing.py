@@ -183,7 +183,7 @@ def value_overflow_transactions(spark: SparkSession, root: str) -> DataFrame:
     return over.select("run_id", "hash", "wire_value", hx.exact_decimal_text(F.col("wire_value")).alias("value_digits"))
 
 
-# DuckDB reference statements for the jobs above (inputs registered as views under their table names).
+# DuckDB statements of the expected results for the jobs above (inputs registered as views under their table names).
 
 _BLOCK_COLS = ", ".join(f'"{c}"' for c in ["run_id"] + [f.column for f in _sql.ENTITY_FIELDS["blocks"]])
 _TX_COLS = ", ".join(f'"{f.column}"' for f in _sql.ENTITY_FIELDS["transactions"])

@@ -23,6 +23,6 @@ def landing_round_trip_receipts(spark: SparkSession, root: str) -> DataFrame:
     return land_and_read(spark, records, "receipts", folder).select(*ROUND_TRIP_COLUMNS)
 
 
-# DuckDB reference statement: the round trip returns the landed rows unchanged.
+# DuckDB statement of the expected result: the round trip returns the landed rows unchanged.
 LANDED_RECEIPTS_ROUND_TRIP_SQL = """SELECT run_id, transaction_hash, block_number, status, logs, contract_address, "to", datetime
 FROM landed_receipts"""

@@ -76,7 +76,7 @@ def run_rejection_rates(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("rejected_share", share.cast("double"))
 
 
-# DuckDB reference statements (inputs registered as views under their table names).
+# DuckDB statements of the expected results (inputs registered as views under their table names).
 _REPLIES = f"""replies AS (
   SELECT 'block' AS source, reply_id, run_id, requested_number, received_at, elapsed_ms, {_sql.outcome()} AS outcome
   FROM block_replies

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference statements that test the jobs.
+"""Shared pieces of the DuckDB statements of the expected results that test the jobs.
 
-The reference statements restate each job's result in plain SQL over the
+The expected-result statements restate each job's result in plain SQL over the
 input tables, independently of the Spark code, so tests can compare the two.
 """
 

@@ -149,7 +149,7 @@ def index_to_warehouse_upsert(spark: SparkSession, root: str, invocation_id: str
     return stamped(merged, invocation_id).select(*INCREMENTAL_COLUMNS, INVOCATION_COLUMN)
 
 
-# DuckDB reference statements (inputs registered as views under their table names).
+# DuckDB statements of the expected results (inputs registered as views under their table names).
 def _refresh_sql(entity: str, table: str, key: str) -> str:
     cols = ", ".join(f'"{c}"' for c in columns(entity))
     return f"""WITH {_sql.latest_per_key_cte("cur", table, key)}
