@@ -232,7 +232,7 @@ def gas_price_percentiles_daily(spark: SparkSession, root: str) -> DataFrame:
 
 # HyperLogLog++ relative standard errors of the distinct-count estimates.
 SENDERS_RSD = 0.01
-ADDRESSES_RSD = 0.005
+ADDRESSES_RSD = 0.01
 
 
 def approx_distinct_senders_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,8 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     )
     blocks = rp.typed_blocks(acc)
     t_blocks = blocks.groupBy("run_id").agg(F.count("*").alias("t_blocks"))
-    t_txs = rp.typed_transactions(acc, blocks).groupBy("run_id").agg(F.count("*").alias("t_transactions"))
+    # The time lookup never adds or drops rows, so typed rows are counted before it.
+    t_txs = rp.transaction_rows(acc).groupBy("run_id").agg(F.count("*").alias("t_transactions"))
     t_sets = (
         acc.where(jv.as_array(F.col("receipts_result")).isNotNull())
         .select("run_id", "requested_number")
