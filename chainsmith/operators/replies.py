@@ -289,10 +289,9 @@ def _timed(rows: DataFrame, entity: str, blocks: DataFrame | None) -> DataFrame:
     placeholder row, so the run's block times come from the same rows and no
     reply body is parsed twice.
     """
-    from chainsmith.session import ensure_checkpoint_dir
+    from chainsmith.session import checkpoint_if_configured
 
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    rows = checkpoint_if_configured(rows)
     if blocks is None:
         blocks = rows.select("run_id", F.col("_own_number").alias("number"), F.col("_own_time").alias("datetime")).distinct()
     cols = [f.column for f in wire_fields(entity)] + ["datetime"]

@@ -52,3 +52,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
+
+
+def checkpoint_if_configured(df):
+    """Cut lineage with a reliable checkpoint when the session names a shared checkpoint folder.
+
+    Without one the frame is returned as it is and recomputed where it is reused.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    return df
