@@ -25,7 +25,23 @@ def current_from(landed: DataFrame, runs: DataFrame, entity: str) -> DataFrame:
     return latest_per_key(landed, runs, LANDING_KEY[entity]).select(*columns(entity))
 
 
+# Session setting naming a database that holds full-refresh tables; analytics then read those.
+STORED_WAREHOUSE_CONF = "chainsmith.warehouse.database"
+
+
 def current(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The warehouse view of ``entity``.
+
+    When the session names a warehouse database (``chainsmith.warehouse.database``)
+    holding the entity's full-refresh table, that sorted table is read, so
+    analytics do not redo last-write-wins over every landed run; otherwise the
+    view is computed from the landed runs under ``root``.
+    """
+    database = spark.conf.get(STORED_WAREHOUSE_CONF, None)
+    if database:
+        table = wh.qualified(database, entity)
+        if wh.table_exists(spark, table):
+            return wh.read_table(spark, entity, table).select(*columns(entity))
     return current_from(tables.landed(spark, root, entity), tables.runs(spark, root), entity)
 
 
@@ -38,7 +54,8 @@ def full_refresh(spark: SparkSession, root: str, entity: str, invocation_id: str
     """Rebuild the entity's warehouse table from all landed runs and return the stored table."""
     wh.ensure_database(spark, database)
     table = wh.qualified(database, entity)
-    wh.replace_table(stamped(current(spark, root, entity), invocation_id), entity, table)
+    rebuilt = current_from(tables.landed(spark, root, entity), tables.runs(spark, root), entity)
+    wh.replace_table(stamped(rebuilt, invocation_id), entity, table)
     return wh.read_table(spark, entity, table)
 
 

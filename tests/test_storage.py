@@ -130,3 +130,18 @@ def test_index_job_writes_outputs_and_reruns_one_run(spark):
     assert sorted(os.listdir(f"{out}/landing/blocks/run_id={keep}")) == kept_files
     again = landing.read_landing(spark, [f"{out}/landing/blocks"], "blocks", "lines")
     assert _rows(again, ["run_id", *columns("blocks")]) == first_rows
+
+
+def test_analytics_read_the_stored_warehouse_when_named(spark):
+    from chainsmith.plans import activity
+
+    computed = _rows(activity.daily_chain_activity(spark, MEDIUM))
+    for entity in ("blocks", "transactions", "receipts"):
+        warehouse.full_refresh(spark, MEDIUM, entity, "load-1", "stored_wh")
+    spark.conf.set(warehouse.STORED_WAREHOUSE_CONF, "stored_wh")
+    try:
+        plan = activity.daily_chain_activity(spark, MEDIUM)._jdf.queryExecution().optimizedPlan().toString()
+        assert "raw_blocks" in plan and "landed_blocks" not in plan
+        assert _rows(activity.daily_chain_activity(spark, MEDIUM)) == computed
+    finally:
+        spark.conf.unset(warehouse.STORED_WAREHOUSE_CONF)
