@@ -83,6 +83,8 @@ def _refresh_foreign_times(spark: SparkSession, database: str, runs_touched: Dat
     blocks = ks.read(spark, name(database, "blocks")).join(runs_touched, "run_id", "left_semi")
     stored = ks.read(spark, table).join(runs_touched, "run_id", "left_semi")
     foreign = stored.where(~(F.col("block_number") == F.col("_own_number")) | F.col("_own_number").isNull())
+    if foreign.limit(1).count() == 0:
+        return
     key = "hash" if entity == "transactions" else "transaction_hash"
     cols = [f.column for f in wire_fields(entity)]
     lookup = foreign.drop("datetime").withColumn("_own_time", F.lit(None).cast("timestamp"))
@@ -129,7 +131,6 @@ def _refresh_heads(spark: SparkSession, database: str, runs_touched: DataFrame,
 
 def apply_replies(spark: SparkSession, batch: DataFrame, runs: DataFrame, database: str) -> None:
     """Fold one micro-batch of replies into the stored state and outputs."""
-    batch = batch.checkpoint(eager=True)
     if batch.limit(1).count() == 0:
         return
     _merge_replies(spark, batch, database)
@@ -140,10 +141,9 @@ def apply_replies(spark: SparkSession, batch: DataFrame, runs: DataFrame, databa
         latest.where(F.col("source") == "receipts").drop("source"),
     ).checkpoint(eager=True)
 
-    rejected = rp.rejections(paired)
-    verdicts = paired.select(*PAIR).join(rejected, PAIR, "left")
+    # One verdict per number: stage and reason are null for an accepted number.
+    verdicts = paired.select(*PAIR).join(rp.rejections(paired), PAIR, "left")
     ks.replace_keys(spark, name(database, "verdicts"), verdicts, pairs, PAIR, BY_REQUEST)
-    ks.replace_keys(spark, name(database, "rejected"), rejected, pairs, PAIR, BY_REQUEST)
 
     acc = rp.accepted(paired)
     blocks = acc.select("run_id", "requested_number", *rp.typed_fields(F.col("block_result"), "blocks"))
@@ -203,6 +203,11 @@ def accepted_blocks(spark: SparkSession, database: str) -> DataFrame:
     return ks.read(spark, name(database, "blocks")).drop("requested_number")
 
 
+def rejected(spark: SparkSession, database: str) -> DataFrame:
+    """Numbers the stream did not accept, with stage and reason, as rejected_blocks lists them."""
+    return ks.read(spark, name(database, "verdicts")).where(F.col("stage").isNotNull())
+
+
 def run_counts(spark: SparkSession, database: str) -> DataFrame:
     return ks.read(spark, name(database, "run_counts"))
 
