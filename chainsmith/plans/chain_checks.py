@@ -173,13 +173,32 @@ def fallback_time_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_landed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Per landing run, blocks a high-water load would drop as not newer than earlier runs' blocks."""
+    """Per landing run, blocks a high-water load would drop as not newer than earlier runs' blocks.
+
+    The running maximum over runs in start order is a two-level prefix scan:
+    within each UTC day of start (one window partition per day), then over
+    the per-day maxima (one row per day), so no task holds every run.
+    """
     runs = tables.runs(spark, root).select("run_id", "started_at")
     landed = tables.landed(spark, root, "blocks").select("run_id", "number", "datetime").distinct()
-    per_run = landed.groupBy("run_id").agg(F.max("datetime").alias("newest")).join(runs, "run_id", "left")
-    # One row per run: a global ordering of runs, not of blocks.
-    w = Window.orderBy(F.col("started_at").asc_nulls_first(), "run_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_run.withColumn("max_before", F.max("newest").over(w)).select("run_id", "started_at", "max_before")
+    per_run = landed.groupBy("run_id").agg(F.max("datetime").alias("newest")).join(sized_broadcast(runs), "run_id", "left")
+    per_run = per_run.withColumn("_day", F.floor(F.unix_seconds("started_at") / 86400))
+    earlier = Window.partitionBy("_day").orderBy(F.col("started_at").asc_nulls_first(), "run_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_run = per_run.withColumn("_in_day", F.max("newest").over(earlier))
+    days = per_run.groupBy("_day").agg(F.max("newest").alias("_day_max"))
+    # One row per day: a small ordered scan.
+    before_day = Window.orderBy(F.col("_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before_day", F.max("_day_max").over(before_day)).select("_day", "_before_day")
+    marks = per_run.join(days, per_run["_day"].eqNullSafe(days["_day"])).select(
+        "run_id",
+        "started_at",
+        F.when(F.col("_in_day").isNull(), F.col("_before_day"))
+        .when(F.col("_before_day").isNull(), F.col("_in_day"))
+        .otherwise(F.greatest("_in_day", "_before_day"))
+        .alias("max_before"),
+    )
     counted = landed.join(sized_broadcast(marks), "run_id").groupBy("run_id", "started_at", "max_before").agg(
         F.count_distinct("number").alias("blocks"),
         F.count_distinct(F.when(F.col("datetime") <= F.col("max_before"), F.col("number"))).alias("late_blocks"),
