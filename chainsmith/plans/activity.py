@@ -171,11 +171,10 @@ def miner_share(spark: SparkSession, root: str) -> DataFrame:
     per_miner = blocks.groupBy("miner").agg(
         F.count("*").alias("blocks"), F.min("number").alias("first_number"), F.max("number").alias("last_number")
     )
-    # One row per producer: the total is taken over the small grouped result.
-    total = F.sum("blocks").over(Window.partitionBy())
-    return per_miner.select(
-        "miner", "blocks", (F.col("blocks") / total).cast("double").alias("share"), "first_number", "last_number"
-    )
+    # The total is one scalar, collected so that the share is a division by a literal.
+    total = blocks.count()
+    share = F.col("blocks") / F.lit(total) if total else F.lit(None)
+    return per_miner.select("miner", "blocks", share.cast("double").alias("share"), "first_number", "last_number")
 
 
 def block_time_intervals(spark: SparkSession, root: str) -> DataFrame:
