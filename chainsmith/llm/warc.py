@@ -212,7 +212,9 @@ class _Reader(DataSourceReader):
         found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         return [_Archive(f.path) for f in found if f.is_file and f.base_name.endswith(".warc.gz")]
 
-    def read(self, partition: _Archive) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _Archive | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # the folder has no archives
+            return
         store, _ = _open_folder(self.path)
         rows, size = [], 0
         with store.open_input_stream(partition.file, compression=None) as stream:
