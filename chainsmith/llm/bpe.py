@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -35,7 +36,7 @@ from chainsmith.llm.words import pieces
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words and token pairs that a task remembers; beyond that it forgets them all and goes on.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 # Marks the end of a word inside this module; no byte is shown as this character.
 _END = "\n"
 
@@ -152,9 +153,9 @@ class WordEncoder:
         lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return list(chain.from_iterable(map(self.chunk_ids.__getitem__, lowered.replace("\n", " ").split(" "))))
 
-    def _encode_chunk(self, chunk: str) -> list[int]:
+    def _encode_chunk(self, chunk: str) -> array:
         """Ids of text between spaces; the split pattern never matches across a space."""
-        return list(chain.from_iterable(map(self.encode_word, self.find_words(chunk))))
+        return array("i", chain.from_iterable(map(self.encode_word, self.find_words(chunk))))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' strings joined by a space, since these files name no decoder."""

@@ -1,7 +1,7 @@
 """Words of many texts at once, found on the UTF-8 bytes of an Arrow column.
 
 A Spark task hands its Arrow batches to :func:`pieces`, which cuts them into
-slices of a few megabytes, so that the arrays computed per byte stay small
+slices of about a megabyte, so that the arrays computed per byte stay small
 however many rows a batch holds.  Spans, word counts and hashes then cost a few
 vectorised passes over the bytes instead of a Python object per word.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _CODES = np.arange(256)
 LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
