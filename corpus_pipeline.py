@@ -18,13 +18,13 @@ from chainsmith.llm.decontamination import benchmark_leaks
 from chainsmith.llm.language import UNDETERMINED, held_out_third, predict_language, train_language_model
 from chainsmith.llm.personal_data import masked_text, personal_data, train_field
 from chainsmith.llm.simhash import simhash_groups
-from chainsmith.llm.tables import read_table, stage
+from chainsmith.llm.tables import read_table, settle, stage
 from chainsmith.operators.joins import sized_broadcast
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without those whose doc_id is in ``rejected``."""
-    return docs.join(sized_broadcast(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sized_broadcast(settle(rejected.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
