@@ -38,7 +38,9 @@ COPY_RATIO = 1.02
 # A query reads the lists whose centroid is at most this many times as far as the nearest.
 SEARCH_RATIO = 1.3
 GRAPH_LINKS = 32
-BEAM = 64
+# Centroids kept in sight while searching the graph: for a query, and to put a vector on its lists.
+QUERY_BEAM = 64
+LIST_BEAM = 12
 BLOCK_VECTORS = 20_000
 
 
@@ -77,14 +79,16 @@ class CentroidGraph:
         for k in range(0, len(points), 1024):
             distance = squares - 2 * points[k : k + 1024] @ points.T
             links[k : k + 1024] = np.argpartition(distance, links.shape[1] - 1, 1)[:, : links.shape[1]]
-        return CentroidGraph(points, links, np.unique(np.linspace(0, len(points) - 1, BEAM).astype(np.int64)))
+        return CentroidGraph(points.astype(np.float32), links, np.unique(np.linspace(0, len(points) - 1, LIST_BEAM).astype(np.int64)))
 
     def _distances(self, queries: np.ndarray, at: np.ndarray) -> np.ndarray:
         found = self.points[at]
-        return ((found - queries[:, None, :]) ** 2).sum(2)
+        found -= queries[:, None, :]
+        return np.einsum("qcd,qcd->qc", found, found)
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, beam_width: int) -> tuple[np.ndarray, np.ndarray]:
         """Near centroids of each query and their distances, nearest first; places that stay empty are infinitely far."""
+        queries = queries.astype(np.float32)
         rows = np.arange(len(queries))
         beam = np.repeat(self.entries[None, :], len(queries), 0)
         distance = self._distances(queries, beam)
@@ -103,7 +107,7 @@ class CentroidGraph:
             all_ids = np.concatenate((beam[going], more), 1)
             all_far = np.concatenate((distance[going], far), 1)
             done = np.concatenate((expanded[going], np.zeros(more.shape, bool)), 1)
-            width = min(BEAM, len(self.points))
+            width = min(beam_width, all_ids.shape[1])
             kept = np.argpartition(all_far, width - 1, 1)[:, :width]
             if beam.shape[1] < width:  # entries were fewer than the beam is wide
                 grow = width - beam.shape[1]
@@ -155,7 +159,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
                     rows = batch.slice(k, 1024)
                     found = matrix(rows.column("embedding"), width)
                     place = np.concatenate((found, np.zeros((len(found), 1))), 1) if for_queries else lengthened(found)
-                    ids, distance = graph.value.search(place)
+                    ids, distance = graph.value.search(place, QUERY_BEAM if for_queries else LIST_BEAM)
                     row, at = np.nonzero(distance <= distance[:, :1] * (SEARCH_RATIO if for_queries else COPY_RATIO))
                     taken = rows.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays(
@@ -165,8 +169,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
         return run
 
     columns = "list bigint, node bigint, embedding array<double>"
-    postings = distinct.select("node", "embedding").mapInArrow(lists(False), columns)
-    wanted = distinct.where("asked").select("node", "embedding").mapInArrow(lists(True), columns)
+    postings = settle(distinct.select("node", "embedding").mapInArrow(lists(False), columns))
+    wanted = settle(distinct.where("asked").select("node", "embedding").mapInArrow(lists(True), columns))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         # A row for each list: their number is bounded by the sample.
