@@ -1,6 +1,6 @@
 """JSON helpers over Spark's ``variant`` type.
 
-Reply bodies are parsed once with ``try_parse_json``; fields are then read
+Reply bodies are parsed once with ``parse_marked``; fields are then read
 from the variant by path.  ``schema_of_variant`` tells a JSON string from a
 JSON number, which a plain ``from_json`` into a string field would hide.
 """
@@ -11,10 +11,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse(text: Column | str) -> Column:
-    """Parse JSON text into a variant; null when the text is empty or not one JSON value."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(t)
+def parse(text: Column) -> Column:
+    """Parse JSON text that was checked before into a variant; null when it isn't JSON."""
+    return F.try_parse_json(text)
+
+
+END_MARK = "end-of-body"
+
+
+def parse_marked(text: Column) -> Column:
+    """Parse text as the first element of an array that ends with a mark.
+
+    The parser stops after one value and ignores what follows; inside the array, trailing text breaks the form that
+    :func:`is_single` tests.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def is_single(marked: Column) -> Column:
+    """True when the text given to :func:`parse_marked` was exactly one JSON value."""
+    ended = F.try_variant_get(marked, "$[1]", "string") == END_MARK
+    return F.coalesce(ended & F.variant_get(marked, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def field(value: Column, name: str) -> Column:

@@ -58,13 +58,13 @@ def classify(replies: DataFrame) -> DataFrame:
     parsed column, never to the parse expression itself, so the optimizer
     cannot copy the parse into every field check.
     """
-    parsed = replies.withColumn("_v", jv.parse(F.col("body"))).withColumn(
-        "_result", jv.field(F.col("_v"), "result")
+    parsed = replies.withColumn("_v", jv.parse_marked(F.col("body"))).withColumn(
+        "_result", F.variant_get("_v", "$[0].result", "variant")
     )
     v, result = F.col("_v"), F.col("_result")
     outcome = (
         F.when(F.col("error").isNotNull() | F.col("body").isNull(), F.lit(TRANSPORT))
-        .when(v.isNull(), F.lit(NOT_JSON))
+        .when(~jv.is_single(v), F.lit(NOT_JSON))
         .when(result.isNull(), F.lit(RPC_ERROR))
         .when(F.is_variant_null(result), F.lit(NULL_RESULT))
         .otherwise(F.lit(OK))

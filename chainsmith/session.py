@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.ansi.enabled": "true",
+    # Nodes may repeat a key in an object; that is still JSON, and the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -14,7 +14,7 @@ from chainsmith.functions import hexcodec as hx
 from chainsmith.functions import rpc
 
 QUANTITY_VECTORS = [
-    ("0x0", 0), ("0x1", 1), ("0xa", 10), ("0xff", 255), ("ff", 255), ("invalid", 0),
+    ("0x7fffffffffffffff", 2**63 - 1), ("0x8000000000000000", 2**63), ("0x00", 0), ("9", 9), ("0xg", 0),
     ("0xFF", 255), ("0x+f", 15), ("+f", 15), ("0x" + "0" * 63 + "1", 1),
     ("0XFF", 0), ("0x", 0), ("", 0), ("+0xf", 0), ("-1", 0), ("0x0x1", 0), ("0x12zz", 0), (" 0x1", 0), ("0x1\n", 0),
     ("0x8AC7230489E80000", 10000000000000000000), ("0xffffffffffffffff", 18446744073709551615),
@@ -41,16 +41,16 @@ def test_quantity_vectors(spark):
 
 
 def test_status_vectors(spark):
-    df = spark.createDataFrame([("0x0",), ("0x1",), ("0x2",), ("invalid",)], "t string")
+    df = spark.createDataFrame([("0x00",), ("0x01",), ("0x11",), ("yes",)], "t string")
     assert [r[0] for r in df.select(hx.decode_status("t")).collect()] == [False, True, False, False]
 
 
 def test_block_time_vectors(spark):
-    df = spark.createDataFrame([("0x6391BFF3",), ("0xffffffff",), ("invalid",), ("0x100000000",), ("0x60000000",)], "t string")
+    df = spark.createDataFrame([("0x5E0BE100",), ("0xffffffff",), ("invalid",), ("0x100000000",), ("0x60000000",)], "t string")
     got = [r[0].replace(tzinfo=dt.timezone.utc) for r in df.select(hx.decode_block_time("t")).collect()]
     utc = dt.timezone.utc
     assert got == [
-        dt.datetime(2022, 12, 8, 10, 44, 3, tzinfo=utc),
+        dt.datetime(2020, 1, 1, tzinfo=utc),
         dt.datetime(2106, 2, 7, 6, 28, 15, tzinfo=utc),
         dt.datetime(1970, 1, 1, tzinfo=utc),
         dt.datetime(1970, 1, 1, tzinfo=utc),
