@@ -27,16 +27,18 @@ def with_run_order(df: DataFrame, runs: DataFrame) -> DataFrame:
     return df.join(sized_broadcast(order), "run_id", "left")
 
 
-def latest_per_key(df: DataFrame, runs: DataFrame, key: str | list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, runs: DataFrame, key: str | list[str], prefer: str | None = None) -> DataFrame:
     """One row per key value: the one from the latest-started run (ties: larger run_id).
 
-    The result keeps the input's columns (run_id included).
+    Within one run, rows whose boolean column ``prefer`` is true win.  The
+    result keeps the input's columns (run_id included).
     """
     keys = [key] if isinstance(key, str) else list(key)
     ordered = with_run_order(df, runs)
-    w = Window.partitionBy(*keys).orderBy(
-        F.col("_run_started_at").desc_nulls_last(), F.col("run_id").desc_nulls_last()
-    )
+    order = [F.col("_run_started_at").desc_nulls_last(), F.col("run_id").desc_nulls_last()]
+    if prefer is not None:
+        order.append(F.col(prefer).desc_nulls_last())
+    w = Window.partitionBy(*keys).orderBy(*order)
     return (
         ordered.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)

@@ -7,6 +7,8 @@ as sorted tables; every analytic job reads the same definition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,14 +112,56 @@ def rows_after_high_water(source: DataFrame, target: DataFrame | None) -> DataFr
     return source.where(F.col("datetime") > F.lit(high))
 
 
-def load_after_high_water(spark: SparkSession, source: DataFrame, table: str) -> DataFrame:
-    """Append to the stored blocks ``table`` only rows newer than its latest block time."""
-    target = wh.read_table(spark, "blocks", table) if wh.table_exists(spark, table) else None
+def load_after_high_water(spark: SparkSession, source: DataFrame, table: str, entity: str = "blocks") -> DataFrame:
+    """Load into the stored ``table`` only rows newer than its latest block time; returns those rows.
+
+    Blocks are appended.  A newer transaction or receipt replaces the stored row with its key.
+    """
+    target = wh.read_table(spark, entity, table) if wh.table_exists(spark, table) else None
     rows = rows_after_high_water(source, target)
-    wh.append_rows(rows, "blocks", table)
+    if entity == "blocks":
+        wh.append_rows(rows, entity, table)
+    else:
+        wh.upsert_table(rows, entity, table, LANDING_KEY[entity])
     return rows
 
 
+def record_list(frames: dict[str, DataFrame], *more: str) -> DataFrame:
+    """One row per record of several tables: table name, key as text, block hash, number and time."""
+    parts = []
+    for entity, df in frames.items():
+        in_block = ("hash", "number") if entity == "blocks" else ("block_hash", "block_number")
+        parts.append(
+            df.select(
+                F.lit(entity).alias("table_name"),
+                F.col(LANDING_KEY[entity]).cast("string").alias("record_key"),
+                F.col(in_block[0]).alias("block_hash"),
+                F.col(in_block[1]).alias("block_number"),
+                "datetime",
+                *more,
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def incremental_load_transactions_receipts(
+    spark: SparkSession, root: str, cut=None, invocation_id: str = "load-2", database: str = "chainsmith_incremental"
+) -> DataFrame:
+    """Load transactions and receipts newer than those of the runs started by ``cut``; lists the loaded rows."""
+    runs = tables.runs(spark, root)
+    if cut is None:
+        cut = lower_median_start(runs, tables.landed(spark, root, "transactions"))
+    wh.ensure_database(spark, database)
+    loaded = {}
+    for entity in ("transactions", "receipts"):
+        landed, table = tables.landed(spark, root, entity), wh.qualified(database, entity)
+        before = landed.limit(0) if cut is None else _landed_of(landed, runs_split(runs, cut)[0])
+        wh.replace_table(stamped(current_from(before, runs, entity), "load-1"), entity, table)
+        source = stamped(current_from(landed, runs, entity), invocation_id)
+        loaded[entity] = load_after_high_water(spark, source, table, entity)
+    return record_list(loaded, INVOCATION_COLUMN)
+
+
 INCREMENTAL_COLUMNS = ["number", "hash", "datetime", "gas_used", "base_fee_per_gas", "parent_hash", "transaction_hashes"]
 
 
@@ -149,23 +193,6 @@ def upsert_load_by_key(spark: SparkSession, root: str, cut=None, key: str = "has
     return wh.merge_by_key(target, source, key).select(*UPSERT_COLUMNS, INVOCATION_COLUMN)
 
 
-def index_to_warehouse_upsert(spark: SparkSession, root: str, invocation_id: str = "load-2") -> DataFrame:
-    """Blocks after merging newly indexed replies into the warehouse built from landed runs.
-
-    Candidates are every landed block and every block accepted from the saved
-    replies, each tagged with its run; the latest-started run wins per number.
-    """
-    from chainsmith.operators import replies as rp
-    from chainsmith.plans.indexing import paired_replies
-
-    runs = tables.runs(spark, root)
-    indexed = rp.typed_blocks(rp.accepted(paired_replies(spark, root)))
-    landed = tables.landed(spark, root, "blocks")
-    candidates = landed.unionByName(indexed.select(*landed.columns))
-    merged = current_from(candidates, runs, "blocks")
-    return stamped(merged, invocation_id).select(*INCREMENTAL_COLUMNS, INVOCATION_COLUMN)
-
-
 # DuckDB statements of the expected results (inputs registered as views under their table names).
 def _refresh_sql(entity: str, table: str, key: str) -> str:
     cols = ", ".join(f'"{c}"' for c in columns(entity))
@@ -204,13 +231,16 @@ SELECT {_UPSERT_COLS}, 'load-2' AS _invocation_id FROM source
 UNION ALL
 SELECT {_UPSERT_COLS}, 'load-1' FROM target WHERE hash NOT IN (SELECT hash FROM source)"""
 
-INDEXED_MERGE_BLOCKS_SQL = f"""WITH {_sql.PAIRED_CTES},
-candidates AS (
-  SELECT run_id, number, hash, datetime, gas_used, base_fee_per_gas, parent_hash, transaction_hashes FROM landed_blocks
-  UNION ALL
-  SELECT run_id, number, hash, datetime, gas_used, base_fee_per_gas, parent_hash, transaction_hashes FROM accepted_blocks)
-SELECT {_INCREMENTAL_COLS}, 'load-2' AS _invocation_id FROM candidates c LEFT JOIN index_runs r USING (run_id)
-QUALIFY row_number() OVER (PARTITION BY c.number ORDER BY r.started_at DESC NULLS LAST, c.run_id DESC) = 1"""
-
-
-
+_TARGETS = {"transactions": ("landed_transactions", "hash"), "receipts": ("landed_receipts", "transaction_hash")}
+NEWER_RECORDS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (WITH cut AS (
+  SELECT quantile_disc(r.started_at, 0.5) AS cut
+  FROM (SELECT DISTINCT run_id FROM landed_transactions) p JOIN index_runs r USING (run_id)),
+target AS (
+  SELECT l.datetime FROM {table} l JOIN index_runs r USING (run_id), cut WHERE r.started_at <= cut.cut
+  QUALIFY row_number() OVER (PARTITION BY l."{key}" ORDER BY r.started_at DESC, l.run_id DESC) = 1),
+{_sql.latest_per_key_cte("source", table, key)}
+SELECT '{entity}' AS table_name, "{key}" AS record_key, block_hash, block_number, datetime, 'load-2' AS _invocation_id
+FROM source WHERE datetime > coalesce((SELECT max(datetime) FROM target), '-infinity'::TIMESTAMPTZ))"""
+    for entity, (table, key) in _TARGETS.items()
+)

@@ -2,10 +2,9 @@
 
 * ``replace_table`` rebuilds a table as a whole (full refresh).
 * ``append_rows`` appends without touching stored rows (high-water loads).
-* ``upsert_table`` merges incoming rows by key: the merged rows of the
-  affected block ranges are staged as a table first, then only those range
-  partitions are overwritten (dynamic partition overwrite).  Overwriting a
-  table while reading it would lose data, hence the staging step.
+* ``upsert_table`` merges incoming rows by key as a keyed table: the merged
+  rows of the affected block ranges are staged first, then only those ranges
+  are swapped in, and ranges left empty are dropped.
 
 Rows are range-partitioned and sorted on the entity's sort key before every
 write, so Parquet min/max statistics skip row groups for block-range filters.
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chainsmith.schemas import INVOCATION_COLUMN, SORT_KEY, columns
 from chainsmith.session import shared_dir
-from chainsmith.sources.keyed_store import staging_name
+from chainsmith.sources.keyed_store import number_range, replace_keys
 
 # Blocks per storage partition; a rewrite of a few blocks touches one such range.
 BLOCK_RANGE_SIZE = 100_000
@@ -93,29 +92,6 @@ def merge_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 def upsert_table(source: DataFrame, entity: str, table: str, key: str) -> None:
     """Merge ``source`` into ``table`` by ``key``, rewriting only the block ranges it touches."""
-    spark = source.sparkSession
-    if not table_exists(spark, table):
-        replace_table(source, entity, table)
-        return
-    source = with_range(source.select(*table_columns(entity)), entity)
-    stored = spark.table(table)
-    touched = source.select(RANGE_COLUMN).distinct()
-    # A key may move to another range (a transaction reorged into a later block),
-    # so ranges holding a stored row of an incoming key are rewritten as well.
-    moved = stored.join(source.select(key).distinct(), key, "left_semi").select(RANGE_COLUMN).distinct()
-    ranges = touched.unionByName(moved).distinct()
-    affected = stored.join(ranges, RANGE_COLUMN, "left_semi")
-    merged = merge_by_key(affected.select(*source.columns), source, key)
-    staging_table = staging_name(table)
-    key_cols = list(SORT_KEY[entity])
-    (
-        merged.repartitionByRange(*key_cols)
-        .sortWithinPartitions(RANGE_COLUMN, *key_cols)
-        .write.mode("overwrite")
-        .partitionBy(RANGE_COLUMN)
-        .format("parquet")
-        .saveAsTable(staging_table)
-    )
-    staged = spark.table(staging_table)
-    staged.select(*stored.columns).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
-    spark.sql(f"DROP TABLE IF EXISTS {staging_table}")
+    rows = source.select(*table_columns(entity))
+    in_range, order = number_range(_number_column(entity)), list(SORT_KEY[entity])
+    replace_keys(source.sparkSession, table, rows, rows.select(key), [key], in_range, RANGE_COLUMN, order)

@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from chainsmith.plans import index_job, warehouse
+from chainsmith.plans import index_job, load_job, warehouse
 from chainsmith.plans.landing import land_and_read
 from chainsmith.schemas import columns
 from chainsmith.session import scratch_path
@@ -22,6 +22,15 @@ SMALL = str(data_root() / "sf0.001")
 MEDIUM = str(data_root() / "sf0.01")
 
 
+ENTITIES = ("blocks", "transactions", "receipts")
+
+
+def _new_database(spark) -> str:
+    name = "wh_" + uuid.uuid4().hex[:8]
+    wh.ensure_database(spark, name)
+    return name
+
+
 def _rows(df, cols=None):
     cols = cols or df.columns
     return sorted(map(tuple, df.select(*cols).collect()), key=repr)
@@ -145,3 +154,79 @@ def test_analytics_read_the_stored_warehouse_when_named(spark):
         assert _rows(activity.daily_chain_activity(spark, MEDIUM)) == computed
     finally:
         spark.conf.unset(warehouse.STORED_WAREHOUSE_CONF)
+
+
+def test_a_record_moved_to_another_range_is_stored_once(spark):
+    table = wh.qualified(_new_database(spark), "transactions")
+    one = warehouse.stamped(warehouse.current(spark, SMALL, "transactions"), "load-1").limit(1).checkpoint()
+    wh.replace_table(one.withColumn("block_number", F.lit(99_999).cast("decimal(20,0)")), "transactions", table)
+    wh.upsert_table(one.withColumn("block_number", F.lit(100_000).cast("decimal(20,0)")), "transactions", table, "hash")
+    assert [int(r.block_number) for r in spark.table(table).collect()] == [100_000]
+
+
+def test_a_swap_cut_off_by_a_crash_is_finished_by_the_next_update(spark, monkeypatch):
+    table = f"`default`.`ks_{uuid.uuid4().hex[:8]}`"
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (250_000, "c")], "n long, v string")
+    ks.replace_keys(spark, table, rows, rows.select("n"), ["n"], ks.number_range("n"))
+    finish = ks.finish_swap
+    monkeypatch.setattr(ks, "finish_swap", lambda spark, table: None)  # stops before the swap
+    ks.replace_keys(spark, table, rows.where("n = 2"), rows.where("n > 1").select("n"), ["n"], ks.number_range("n"))
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION ({ks.RANGE}=0)")  # what a half-done overwrite leaves
+    monkeypatch.setattr(ks, "finish_swap", finish)
+    more = spark.createDataFrame([(3, "d")], "n long, v string")
+    ks.replace_keys(spark, table, more, more.select("n"), ["n"], ks.number_range("n"))
+    assert sorted(map(tuple, ks.read(spark, table).collect())) == [(1, "a"), (2, "b"), (3, "d")]
+
+
+def test_rerun_without_rows_clears_only_its_own_run(spark):
+    out = scratch_path(spark, "index-rerun")
+    b, r, runs = tables.block_replies(spark, SMALL), tables.receipt_replies(spark, SMALL), tables.runs(spark, SMALL)
+    counts = index_job.index_replies(spark, b, r, runs, out)
+    redo = counts.where("transactions > 0").agg(F.max("run_id")).first()[0]
+    others = {e: _rows(index_job.indexed_rows(spark, out, e).where(F.col("run_id") != redo)) for e in ENTITIES}
+    failed = b.where(F.col("run_id") == redo).withColumn("error", F.lit("made-up failure"))
+    index_job.index_replies(spark, failed, r.where(F.col("run_id") == redo), runs, out)
+    for e in ENTITIES:
+        assert _rows(index_job.indexed_rows(spark, out, e)) == others[e]
+        assert landing.read_landing(spark, [f"{out}/landing/{e}"], e, "lines").where(F.col("run_id") == redo).count() == 0
+    assert spark.read.parquet(f"{out}/rejected_blocks").where(F.col("run_id") == redo).count() > 0
+
+
+def test_index_job_without_any_accepted_block(spark):
+    out = scratch_path(spark, "index-none")
+    b = tables.block_replies(spark, SMALL).withColumn("error", F.lit("made-up failure"))
+    counts = index_job.index_replies(spark, b, tables.receipt_replies(spark, SMALL), tables.runs(spark, SMALL), out)
+    assert counts.agg(F.sum("accepted_blocks")).first()[0] == 0
+    assert index_job.indexed_rows(spark, out, "blocks").count() == 0
+
+
+def test_stored_tables_hold_the_declared_test_results(spark):
+    load_job.index_load_and_test(spark, SMALL, database="tested_wh")
+    results = spark.table("tested_wh.test_results")
+    assert results.count() == 14
+    assert results.where("table_name = 'transactions' and test = 'unique'").first()["passed"]
+    assert spark.table("tested_wh.column_profile").count() > 50
+
+
+def test_daily_activity_survives_a_crash_between_merge_and_refresh(spark, monkeypatch):
+    from chainsmith.streaming import landing_load as ll
+
+    root, db = scratch_path(spark, "crash"), _new_database(spark)
+    block = tables.landed(spark, SMALL, "blocks").limit(1).checkpoint()
+    runs = spark.createDataFrame([(1, "2024-01-01", "lines"), (2, "2024-01-02", "lines")], "run_id long, s string, layout string")
+    runs = runs.select("run_id", F.to_timestamp("s").alias("started_at"), "layout")
+    for run, day in ((1, "2024-03-01"), (2, "2024-03-05")):  # the second run moves the block to another day
+        landing.land(block.withColumn("run_id", F.lit(run)).withColumn("datetime", F.to_timestamp(F.lit(day))), "blocks", root)
+    daily = ll.table_name(db, "daily")
+    ll.apply_runs(spark, runs.where("run_id = 1"), root, db, daily)
+    refresh = ll.refresh_daily
+
+    def crash(*args):
+        raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(ll, "refresh_daily", crash)
+    with pytest.raises(RuntimeError):
+        ll.apply_runs(spark, runs.where("run_id = 2"), root, db, daily)
+    monkeypatch.setattr(ll, "refresh_daily", refresh)
+    ll.apply_runs(spark, runs.where("run_id = 2"), root, db, daily)
+    assert [(str(r.day), r.blocks) for r in ks.read(spark, daily).where("blocks > 0").collect()] == [("2024-03-05", 1)]
