@@ -4,15 +4,15 @@ The stream's input is head observations ``(endpoint, head_number,
 observed_at)``, one row per poll of a node.  Each micro-batch
 (``foreachBatch``):
 
-1. plans requests per endpoint: every number above the highest one already
-   followed up to the newest observed head, plus the ``recheck`` numbers just
-   below the previous head, where a reorg would show first;
+1. plans requests per endpoint: every number above the highest one asked for so
+   far up to the newest observed head, the ``recheck`` numbers just below, where
+   a reorg shows first, and every number whose earlier fetch gave no block;
 2. fetches both calls per number through a fetch function (executors, one
    connection per task) and judges the replies with the indexing operators;
-3. replaces the followed blocks of every accepted number, and records each
-   number whose hash changed as a reorg (old and new hash), flagging a reorg
-   deeper than the re-check window when a fetched block's parent hash does not
-   match the followed block below it.
+3. walks back while a fetched block's parent hash differs from the followed
+   block below it, in spans that double, so a reorg of any depth is re-indexed;
+4. replaces the followed blocks of every accepted number, and records each
+   number whose hash changed as a reorg (old and new hash).
 
 Followed state lives in keyed tables, so a replayed batch re-fetches and
 rewrites the same numbers; the checkpoint records which polls were consumed.
@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsmith.functions import rpc
 from chainsmith.operators import replies as rp
+from chainsmith.operators.joins import sized_broadcast
 from chainsmith.operators.ranges import expand_ranges
 from chainsmith.session import ensure_checkpoint_dir
 from chainsmith.sources import keyed_store as ks
@@ -51,25 +52,33 @@ def name(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
+def _requests(numbers: DataFrame) -> DataFrame:
+    methods = F.explode(F.array(*[F.lit(m) for m in rpc.METHODS])).alias("method")
+    return numbers.select("endpoint", "number", methods).withColumn("body", rpc.request_body("method", "number"))
+
+
+def _span_numbers(spans: DataFrame) -> DataFrame:
+    """(endpoint, number) for each endpoint's span of ``start`` to ``end``, both included."""
+    ranges = spans.select(
+        F.col("endpoint").alias("run_id"), F.col("start").alias("start_number"), (F.col("end") - F.col("start") + 1).alias("block_count")
+    )
+    return expand_ranges(ranges.where("block_count > 0"), keep=[]).withColumnRenamed("run_id", "endpoint")
+
+
 def plan_requests(spark: SparkSession, heads: DataFrame, database: str, recheck: int = RECHECK) -> DataFrame:
     """(endpoint, number, method, body) for the numbers this poll batch must fetch."""
-    newest = heads.groupBy("endpoint").agg(F.max("head_number").alias("head"))
-    table = name(database, "followed_blocks")
-    if ks.exists(spark, table):
-        followed = ks.read(spark, table).groupBy("endpoint").agg(F.max("number").cast("long").alias("top"))
-        newest = newest.join(followed, "endpoint", "left")
+    newest = heads.groupBy("endpoint").agg(F.max("head_number").alias("end"))
+    asked, unanswered = name(database, "asked_heads"), name(database, "unanswered_numbers")
+    if ks.exists(spark, asked):
+        newest = newest.join(ks.read(spark, asked), "endpoint", "left")
     else:
         newest = newest.withColumn("top", F.lit(None).cast("long"))
-    start = F.greatest(F.coalesce(F.col("top") - recheck + 1, F.col("head") - recheck + 1), F.lit(0))
-    spans = newest.select(
-        F.col("endpoint"),
-        start.alias("start_number"),
-        (F.col("head") - start + 1).alias("block_count"),
-        F.col("endpoint").alias("run_id"),
-    ).where(F.col("block_count") > 0)
-    numbers = expand_ranges(spans, keep=[]).withColumnRenamed("run_id", "endpoint")
-    methods = F.explode(F.array(*[F.lit(m) for m in rpc.METHODS])).alias("method")
-    return numbers.select("endpoint", "number", methods).withColumn("body", rpc.request_body("method", "number"))
+    start = F.greatest(F.coalesce("top", "end") - recheck + 1, F.lit(0)).alias("start")
+    numbers = _span_numbers(newest.select("endpoint", start, "end")).select("endpoint", "number")
+    if ks.exists(spark, unanswered):
+        again = ks.read(spark, unanswered).join(newest.select("endpoint", "end"), "endpoint").where("number <= end")
+        numbers = numbers.unionByName(again.select("endpoint", "number")).distinct()
+    return _requests(numbers)
 
 
 def default_fetch(requests: DataFrame) -> DataFrame:
@@ -77,18 +86,8 @@ def default_fetch(requests: DataFrame) -> DataFrame:
     return rpc_fetch.fetch_replies(requests.withColumn("run_id", F.lit(0).cast("long")))
 
 
-def apply_polls(
-    spark: SparkSession,
-    heads: DataFrame,
-    epoch_id: int,
-    database: str,
-    fetch: Callable[[DataFrame], DataFrame],
-    recheck: int = RECHECK,
-) -> None:
-    """Fold one batch of head polls into the followed tables."""
-    if heads.limit(1).count() == 0:
-        return
-    requests = plan_requests(spark, heads, database, recheck).checkpoint(eager=True)
+def _fetched_blocks(requests: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The accepted blocks among the answers to ``requests``."""
     # Replies pair per endpoint: the endpoint's hash stands in for the run key.
     replies = (
         fetch(requests)
@@ -97,34 +96,68 @@ def apply_polls(
         .checkpoint(eager=True)
     )
     ids = requests.select("endpoint").distinct().withColumn("_eid", F.xxhash64("endpoint"))
-    block = replies.where(F.col("method") == rpc.GET_BLOCK)
-    receipts = replies.where(F.col("method") == rpc.GET_RECEIPTS)
-    paired = rp.pair_replies(block, receipts)
-    fetched = (
+    paired = rp.pair_replies(
+        replies.where(F.col("method") == rpc.GET_BLOCK), replies.where(F.col("method") == rpc.GET_RECEIPTS)
+    )
+    return (
         rp.typed_blocks(rp.accepted(paired))
-        .join(F.broadcast(ids), F.col("run_id") == F.col("_eid"))
+        .join(sized_broadcast(ids), F.col("run_id") == F.col("_eid"))
         .select("endpoint", "number", "hash", "parent_hash", "datetime", "gas_used", "transaction_hashes")
-        .withColumn("fetched_in", F.lit(epoch_id).cast("long"))
-        .checkpoint(eager=True)
     )
-    table = name(database, "followed_blocks")
+
+
+def _broken_links(fetched: DataFrame, followed: DataFrame, asked: DataFrame, span: int) -> DataFrame:
+    """Spans below fetched blocks whose parent is not the followed block there and was not asked for yet."""
+    parent = F.col("number").cast("long") - 1
+    links = fetched.select("endpoint", parent.alias("number"), "parent_hash").join(asked, FOLLOW_KEY, "left_anti")
+    stored = followed.select("endpoint", F.col("number").cast("long").alias("number"), "hash")
+    broken = links.join(stored, FOLLOW_KEY).where("hash != parent_hash")
+    return broken.select("endpoint", F.greatest(F.col("number") - span + 1, F.lit(0)).alias("start"), F.col("number").alias("end"))
+
+
+def apply_polls(
+    spark: SparkSession,
+    heads: DataFrame,
+    epoch_id: int,
+    database: str,
+    fetch: Callable[[DataFrame], DataFrame],
+    recheck: int = RECHECK,
+) -> None:
+    """Fold one batch of head polls into the followed tables."""
+    if heads.isEmpty():
+        return
+    table, epoch = name(database, "followed_blocks"), F.lit(epoch_id).cast("long")
+    requests = plan_requests(spark, heads, database, recheck).checkpoint(eager=True)
+    asked = requests.select(*FOLLOW_KEY).distinct()
+    new_tops = heads.groupBy("endpoint").agg(F.max("head_number").alias("top"))
+    fetched = _fetched_blocks(requests, fetch).withColumn("deeper_than_window", F.lit(False)).checkpoint(eager=True)
     if ks.exists(spark, table):
-        before = ks.read(spark, table)
+        ks.finish_swap(spark, table)
+        before, span = ks.read(spark, table), recheck
+        while not (spans := _broken_links(fetched, before, asked, span).checkpoint(eager=True)).isEmpty():
+            below = _span_numbers(spans).select(*FOLLOW_KEY).distinct().join(asked, FOLLOW_KEY, "left_anti")
+            below = below.checkpoint(eager=True)
+            deeper = _fetched_blocks(_requests(below), fetch).withColumn("deeper_than_window", F.lit(True))
+            fetched = fetched.unionByName(deeper).checkpoint(eager=True)
+            asked = asked.unionByName(below).checkpoint(eager=True)
+            span *= 2
         changed = fetched.alias("n").join(before.alias("o"), FOLLOW_KEY).where(F.col("n.hash") != F.col("o.hash"))
-        below = before.select("endpoint", (F.col("number") + 1).cast("decimal(20,0)").alias("number"), F.col("hash").alias("below_hash"))
-        lowest = fetched.groupBy("endpoint").agg(F.min("number").alias("number"))
-        deep = (
-            fetched.join(lowest, FOLLOW_KEY, "left_semi")
-            .join(below, FOLLOW_KEY)
-            .where(F.col("parent_hash") != F.col("below_hash"))
-            .select("endpoint", "number", F.lit(None).cast("string").alias("old_hash"), F.col("hash").alias("new_hash"), F.lit(True).alias("deeper_than_window"))
-        )
         reorgs = changed.select(
-            "endpoint", "number", F.col("o.hash").alias("old_hash"), F.col("n.hash").alias("new_hash"), F.lit(False).alias("deeper_than_window")
-        ).unionByName(deep).withColumn("seen_in", F.lit(epoch_id).cast("long")).checkpoint(eager=True)
+            "endpoint", "number", F.col("o.hash").alias("old_hash"), F.col("n.hash").alias("new_hash"), "deeper_than_window"
+        ).withColumn("seen_in", epoch).checkpoint(eager=True)
         ks.replace_keys(spark, name(database, "reorgs"), reorgs, reorgs.select("endpoint", "number", "seen_in"),
                         ["endpoint", "number", "seen_in"], BY_NUMBER)
-    ks.replace_keys(spark, table, fetched, fetched.select(*FOLLOW_KEY), FOLLOW_KEY, BY_NUMBER)
+    blocks = fetched.drop("deeper_than_window").withColumn("fetched_in", epoch)
+    ks.replace_keys(spark, table, blocks, blocks.select(*FOLLOW_KEY), FOLLOW_KEY, BY_NUMBER)
+    answered = fetched.select("endpoint", F.col("number").cast("long").alias("number"))
+    ks.replace_keys(spark, name(database, "unanswered_numbers"), asked.join(answered, FOLLOW_KEY, "left_anti"), asked,
+                    FOLLOW_KEY, BY_NUMBER)
+    # Written last: until then a replayed batch asks for the same numbers again.
+    tops = name(database, "asked_heads")
+    if ks.exists(spark, tops):
+        new_tops = new_tops.unionByName(ks.read(spark, tops)).groupBy("endpoint").agg(F.max("top").alias("top"))
+    new_tops = new_tops.checkpoint(eager=True)
+    ks.replace_keys(spark, tops, new_tops, new_tops, ["endpoint"], lambda: F.lit(0).cast("long"))
 
 
 def start(
