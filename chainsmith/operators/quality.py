@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def unique_failures(df: DataFrame, column: str) -> DataFrame:
@@ -55,8 +56,13 @@ def run_tests(tables: dict[str, DataFrame], unique: list[tuple[str, str]], not_n
 
 
 def row_fingerprint(df: DataFrame) -> Column:
-    """A 96-bit fingerprint of a whole row (two independent hashes; nulls and arrays hash by value)."""
+    """A 96-bit fingerprint of a whole row (two independent hashes).
+
+    Spark's hashes skip nulls, so it is hashed as well where they stand: null, an empty array and an array of nulls differ.
+    """
     cols = [F.col(f"`{c}`") for c in df.columns]
+    cols += [c.isNull() for c in cols]
+    cols += [F.transform(f"`{f.name}`", lambda x: x.isNull()) for f in df.schema if isinstance(f.dataType, T.ArrayType)]
     return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
 
 

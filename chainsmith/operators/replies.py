@@ -226,6 +226,11 @@ def typed_blocks(accepted_pairs: DataFrame) -> DataFrame:
     return accepted_pairs.select("run_id", *typed_fields(F.col("block_result"), "blocks"))
 
 
+def typed_block_fields(*names: str) -> list[Column]:
+    """Some columns of the typed block, read from ``block_result``."""
+    return [typed_value(F.col("block_result"), f).alias(f.column) for f in wire_fields("blocks") if f.column in names]
+
+
 def _exploded(accepted_pairs: DataFrame, array: Column, keep: list[str], outer: bool = False) -> DataFrame:
     """Elements of a result array, each tagged with its block's run, number and time.
 

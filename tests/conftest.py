@@ -21,7 +21,7 @@ os.environ["PYTHONPATH"] = os.pathsep.join([str(REPO), os.environ.get("PYTHONPAT
 if str(REPO) not in sys.path:
     sys.path.insert(0, str(REPO))
 
-INPUT_TABLES = ["index_runs", "block_replies", "receipt_replies", "landed_blocks", "landed_transactions", "landed_receipts"]
+INPUT_TABLES = ["index_runs", "block_replies", "receipt_replies", "landed_blocks", "landed_transactions", "landed_receipts", "node_answers"]
 
 
 def data_root() -> Path:
