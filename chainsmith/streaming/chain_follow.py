@@ -11,8 +11,10 @@ observed_at)``, one row per poll of a node.  Each micro-batch
    connection per task) and judges the replies with the indexing operators;
 3. walks back while a fetched block's parent hash differs from the followed
    block below it, in spans that double, so a reorg of any depth is re-indexed;
-4. replaces the followed blocks of every accepted number, and records each
-   number whose hash changed as a reorg (old and new hash).
+4. replaces the followed block of every accepted number with its transactions and
+   receipts, and records each number whose hash changed as a reorg (old and new hash).
+
+An endpoint is followed from just below the first head seen; indexing runs fetch what lies before.
 
 Followed state lives in keyed tables, so a replayed batch re-fetches and
 rewrites the same numbers; the checkpoint records which polls were consumed.
@@ -31,6 +33,7 @@ from chainsmith.functions import rpc
 from chainsmith.operators import replies as rp
 from chainsmith.operators.joins import sized_broadcast
 from chainsmith.operators.ranges import expand_ranges
+from chainsmith.schemas import columns
 from chainsmith.session import ensure_checkpoint_dir
 from chainsmith.sources import keyed_store as ks
 from chainsmith.sources import rpc_fetch
@@ -45,6 +48,7 @@ HEAD_SCHEMA = T.StructType(
 )
 RECHECK = 8  # numbers below the previous head fetched again on every poll
 FOLLOW_KEY = ["endpoint", "number"]
+ANSWER_KEY = ["endpoint", "requested_number"]
 BY_NUMBER = ks.number_range("number")
 
 
@@ -67,13 +71,13 @@ def _span_numbers(spans: DataFrame) -> DataFrame:
 
 def plan_requests(spark: SparkSession, heads: DataFrame, database: str, recheck: int = RECHECK) -> DataFrame:
     """(endpoint, number, method, body) for the numbers this poll batch must fetch."""
-    newest = heads.groupBy("endpoint").agg(F.max("head_number").alias("end"))
+    newest = heads.groupBy("endpoint").agg(F.max("head_number").alias("end"), F.min("head_number").alias("first"))
     asked, unanswered = name(database, "asked_heads"), name(database, "unanswered_numbers")
     if ks.exists(spark, asked):
         newest = newest.join(ks.read(spark, asked), "endpoint", "left")
     else:
         newest = newest.withColumn("top", F.lit(None).cast("long"))
-    start = F.greatest(F.coalesce("top", "end") - recheck + 1, F.lit(0)).alias("start")
+    start = F.greatest(F.coalesce("top", "first") - recheck + 1, F.lit(0)).alias("start")
     numbers = _span_numbers(newest.select("endpoint", start, "end")).select("endpoint", "number")
     if ks.exists(spark, unanswered):
         again = ks.read(spark, unanswered).join(newest.select("endpoint", "end"), "endpoint").where("number <= end")
@@ -86,24 +90,34 @@ def default_fetch(requests: DataFrame) -> DataFrame:
     return rpc_fetch.fetch_replies(requests.withColumn("run_id", F.lit(0).cast("long")))
 
 
-def _fetched_blocks(requests: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The accepted blocks among the answers to ``requests``."""
+def _accepted(requests: DataFrame, heads: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Endpoint, number and results of the accepted answers to ``requests``, which tell ``fetch`` the time of the last poll."""
+    polled = heads.groupBy("endpoint").agg(F.max("observed_at").alias("observed_at"))
     # Replies pair per endpoint: the endpoint's hash stands in for the run key.
     replies = (
-        fetch(requests)
+        fetch(requests.join(sized_broadcast(polled), "endpoint"))
         .withColumn("reply_id", F.monotonically_increasing_id())
         .withColumn("run_id", F.xxhash64("endpoint"))
         .checkpoint(eager=True)
     )
-    ids = requests.select("endpoint").distinct().withColumn("_eid", F.xxhash64("endpoint"))
     paired = rp.pair_replies(
         replies.where(F.col("method") == rpc.GET_BLOCK), replies.where(F.col("method") == rpc.GET_RECEIPTS)
     )
-    return (
-        rp.typed_blocks(rp.accepted(paired))
-        .join(sized_broadcast(ids), F.col("run_id") == F.col("_eid"))
-        .select("endpoint", "number", "hash", "parent_hash", "datetime", "gas_used", "transaction_hashes")
-    )
+    ids = polled.select("endpoint", F.xxhash64("endpoint").alias("run_id"))
+    return rp.accepted(paired).join(sized_broadcast(ids), "run_id").checkpoint(eager=True)
+
+
+def _blocks(accepted: DataFrame) -> DataFrame:
+    names = ("number", "hash", "parent_hash", "datetime", "gas_used", "transaction_hashes")
+    return accepted.select("endpoint", *rp.typed_block_fields(*names)).select("endpoint", *names)
+
+
+def _records(accepted: DataFrame, entity: str) -> DataFrame:
+    """Typed transactions or receipts with the endpoint and number of their block."""
+    rows = {"transactions": rp.transaction_rows, "receipts": rp.receipt_rows}[entity](accepted, [*ANSWER_KEY])
+    blocks = accepted.select("run_id", *rp.typed_block_fields("number", "datetime"))
+    timed = rp.attach_block_time(rows, blocks, [f"`{c}`" for c in columns(entity)], [*ANSWER_KEY])
+    return timed.drop("run_id").withColumnRenamed("requested_number", "number")
 
 
 def _broken_links(fetched: DataFrame, followed: DataFrame, asked: DataFrame, span: int) -> DataFrame:
@@ -130,15 +144,17 @@ def apply_polls(
     requests = plan_requests(spark, heads, database, recheck).checkpoint(eager=True)
     asked = requests.select(*FOLLOW_KEY).distinct()
     new_tops = heads.groupBy("endpoint").agg(F.max("head_number").alias("top"))
-    fetched = _fetched_blocks(requests, fetch).withColumn("deeper_than_window", F.lit(False)).checkpoint(eager=True)
+    accepted = _accepted(requests, heads, fetch)
+    fetched = _blocks(accepted).withColumn("deeper_than_window", F.lit(False)).checkpoint(eager=True)
     if ks.exists(spark, table):
         ks.finish_swap(spark, table)
         before, span = ks.read(spark, table), recheck
         while not (spans := _broken_links(fetched, before, asked, span).checkpoint(eager=True)).isEmpty():
             below = _span_numbers(spans).select(*FOLLOW_KEY).distinct().join(asked, FOLLOW_KEY, "left_anti")
             below = below.checkpoint(eager=True)
-            deeper = _fetched_blocks(_requests(below), fetch).withColumn("deeper_than_window", F.lit(True))
-            fetched = fetched.unionByName(deeper).checkpoint(eager=True)
+            deeper = _accepted(_requests(below), heads, fetch)
+            accepted = accepted.unionByName(deeper)
+            fetched = fetched.unionByName(_blocks(deeper).withColumn("deeper_than_window", F.lit(True))).checkpoint(eager=True)
             asked = asked.unionByName(below).checkpoint(eager=True)
             span *= 2
         changed = fetched.alias("n").join(before.alias("o"), FOLLOW_KEY).where(F.col("n.hash") != F.col("o.hash"))
@@ -147,6 +163,10 @@ def apply_polls(
         ).withColumn("seen_in", epoch).checkpoint(eager=True)
         ks.replace_keys(spark, name(database, "reorgs"), reorgs, reorgs.select("endpoint", "number", "seen_in"),
                         ["endpoint", "number", "seen_in"], BY_NUMBER)
+    indexed = accepted.select("endpoint", F.col("requested_number").alias("number"))
+    for entity in ("transactions", "receipts"):
+        rows = _records(accepted, entity).checkpoint(eager=True)
+        ks.replace_keys(spark, name(database, f"followed_{entity}"), rows, indexed, FOLLOW_KEY, BY_NUMBER)
     blocks = fetched.drop("deeper_than_window").withColumn("fetched_in", epoch)
     ks.replace_keys(spark, table, blocks, blocks.select(*FOLLOW_KEY), FOLLOW_KEY, BY_NUMBER)
     answered = fetched.select("endpoint", F.col("number").cast("long").alias("number"))
