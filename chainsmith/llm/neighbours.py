@@ -3,10 +3,11 @@
 Centroids come from a bounded sample, halved again and again into parts of equal
 size, so the lists built on them stay balanced.  A vector is put on the list of
 its nearest centroid and, near a border, on those of others at nearly the same
-distance.  A graph that links each centroid with the ones around it is held in
-memory and searched from a few entry points; it serves both to fill the lists and
-to find the lists for a query, which are all those whose distance is within a
-ratio of the nearest.
+distance, which a graph that links each centroid with the ones around it finds.
+A query reads all lists whose centroid is within a ratio of the nearest, however
+many there are.  In evenly spread vectors of many dimensions that is most of them,
+so the work then grows with the number of queries times that of vectors.  Lists
+next to each other are compared together, so a query is sent once for several.
 
 One more coordinate makes all vectors equally long, so that the nearest by
 distance are those with the largest inner product.  Equal vectors are searched
@@ -38,9 +39,9 @@ COPY_RATIO = 1.02
 # A query reads the lists whose centroid is at most this many times as far as the nearest.
 SEARCH_RATIO = 1.3
 GRAPH_LINKS = 32
-# Centroids kept in sight while searching the graph: for a query, and to put a vector on its lists.
-QUERY_BEAM = 64
+# Centroids kept in sight while searching the graph to put a vector on its lists.
 LIST_BEAM = 12
+LISTS_TOGETHER = 8
 BLOCK_VECTORS = 20_000
 
 
@@ -86,6 +87,11 @@ class CentroidGraph:
         found -= queries[:, None, :]
         return np.einsum("qcd,qcd->qc", found, found)
 
+    def within(self, queries: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Query and centroid of all pairs at most ``ratio`` times as far apart as the query and its nearest centroid."""
+        squares = (self.points.astype(np.float64) ** 2).sum(1) + (queries**2).sum(1)[:, None] - 2 * queries @ self.points.T
+        return np.nonzero(squares <= np.maximum(0, squares.min(1, keepdims=True)) * ratio**2)
+
     def search(self, queries: np.ndarray, beam_width: int) -> tuple[np.ndarray, np.ndarray]:
         """Near centroids of each query and their distances, nearest first; places that stay empty are infinitely far."""
         queries = queries.astype(np.float32)
@@ -155,15 +161,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
     def lists(for_queries: bool):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for k in range(0, len(batch), 1024):
-                    rows = batch.slice(k, 1024)
+                for k in range(0, len(batch), 256):
+                    rows = batch.slice(k, 256)
                     found = matrix(rows.column("embedding"), width)
-                    place = np.concatenate((found, np.zeros((len(found), 1))), 1) if for_queries else lengthened(found)
-                    ids, distance = graph.value.search(place, QUERY_BEAM if for_queries else LIST_BEAM)
-                    row, at = np.nonzero(distance <= distance[:, :1] * (SEARCH_RATIO if for_queries else COPY_RATIO))
+                    if for_queries:
+                        row, ids = graph.value.within(np.concatenate((found, np.zeros((len(found), 1))), 1), SEARCH_RATIO)
+                    else:
+                        near, distance = graph.value.search(lengthened(found), LIST_BEAM)
+                        row, at = np.nonzero(distance <= distance[:, :1] * COPY_RATIO)
+                        ids = near[row, at]
+                    row, ids = np.divmod(np.unique(row * len(graph.value.points) + ids // LISTS_TOGETHER), len(graph.value.points))
                     taken = rows.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[row, at]), taken.column("node"), taken.column("embedding")], ["list", "node", "embedding"]
+                        [pa.array(ids), taken.column("node"), taken.column("embedding")], ["list", "node", "embedding"]
                     )
 
         return run
@@ -196,8 +206,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
         out = []
         for k in range(0, len(queries), 512):
             scores = queries[k : k + 512] @ vectors.T
-            best = np.argsort(-scores, 1, kind="stable")[:, : count + 1]
-            out.append((np.repeat(of[k : k + 512], best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
+            most = min(count + 1, len(ids))
+            row, at = np.nonzero(scores >= np.partition(scores, -most, 1)[:, -most, None])
+            order = np.lexsort((at, -scores[row, at], row))
+            row, at = row[order], at[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < most
+            row, at = row[best], at[best]
+            out.append((of[k : k + 512][row], ids[at], scores[row, at]))
         return pa.table(dict(zip(("query", "node", "score"), map(np.concatenate, zip(*out)))))
 
     compared = (

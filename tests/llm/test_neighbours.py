@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chainsmith.llm.neighbours import CentroidGraph, balanced_centroids, nearest_neighbours
@@ -37,6 +38,19 @@ def test_few_candidates_and_empty_table(spark):
     assert nearest_neighbours(spark.createDataFrame([], schema), F.lit(True)).count() == 0
 
 
+def test_evenly_spread_vectors_on_many_lists(spark):
+    vectors = np.random.default_rng(6).normal(size=(60_000, 24))
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    got: dict[int, set] = {}
+    for r in nearest_neighbours(frame, F.col("vec_id") % 2000 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert len(got) == 30
+    for query, found in got.items():
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert len(found & set(np.argsort(-scores)[:20].tolist())) >= 19
+
+
 def test_recall_of_the_graph():
     rng = np.random.default_rng(4)
     points = rng.normal(size=(4000, 16)) + 4 * rng.normal(size=(20, 16))[rng.integers(0, 20, 4000)]
