@@ -222,10 +222,20 @@ def train_field(docs: DataFrame, rows: int = TRAINING_ROWS) -> SkipChainField:
     return SkipChainField(weights, potential(1), potential(2))
 
 
-def field_spans(graph: Graph, labels: np.ndarray, texts: dict[int, str]) -> dict[int, list[Span]]:
-    """Spans of labelled tokens; neighbours with the same label join as long as they form one number."""
+def _repeats(digits: str, numbers: Iterable[str]) -> bool:
+    """Whether the digits are one of the phone numbers, or one without its country code."""
+    return len(digits) >= 7 and any(n.endswith(digits) and len(n) - len(digits) <= 3 for n in numbers)
+
+
+def field_spans(graph: Graph, labels: np.ndarray, texts: dict[int, str], base: dict[int, list[Span]]) -> dict[int, list[Span]]:
+    """Spans of labelled tokens; neighbours with the same label join as long as they form one number.
+
+    A phone number without a sign of one at its start counts if it repeats another of its text, given in ``base`` or
+    found here.
+    """
     joined = {b for _, b in graph.neighbours}
     found: dict[int, list[Span]] = {}
+    bare: list[tuple[int, Span]] = []
     open_span: tuple[int, int, int, int] | None = None
 
     def close() -> None:
@@ -235,6 +245,8 @@ def field_spans(graph: Graph, labels: np.ndarray, texts: dict[int, str]) -> dict
             digits = len(_NOT_DIGIT.sub("", part))
             if (0 < part.find("@") < part.rfind("."), is_ip(part), is_card(part), 9 <= digits <= 15 and part[0] in "+(0")[kind]:
                 found.setdefault(text, []).append((start, kind, end))
+            elif kind == 3:
+                bare.append((text, (start, kind, end)))
 
     for node in np.flatnonzero(labels).tolist():
         text, kind, core = graph.text[node], int(labels[node]) - 1, graph.core[node]
@@ -247,16 +259,23 @@ def field_spans(graph: Graph, labels: np.ndarray, texts: dict[int, str]) -> dict
         close()
         open_span = (text, graph.start[node], kind, graph.end[node])
     close()
+    numbers = {
+        text: {_NOT_DIGIT.sub("", texts[text][a:b]) for a, kind, b in [*base[text], *found.get(text, [])] if kind == 3}
+        for text in {text for text, _ in bare}
+    }
+    for text, span in bare:
+        if _repeats(_NOT_DIGIT.sub("", texts[text][span[0] : span[2]]), numbers[text]):
+            found.setdefault(text, []).append(span)
     return found
 
 
 def find_spans(texts: dict[int, str], field: SkipChainField) -> dict[int, tuple[list[Span], list[Span]]]:
     """For each numbered text: the patterns' spans, and these with the field's spans that touch none of them."""
     graph = token_graph(texts.items())
-    added = field_spans(graph, field.labels(graph), texts) if graph.start else {}
+    plain = {number: pattern_spans(text) for number, text in texts.items()}
+    added = field_spans(graph, field.labels(graph), texts, plain) if graph.start else {}
     out = {}
-    for number, text in texts.items():
-        base = pattern_spans(text)
+    for number, base in plain.items():
         more = [s for s in added.get(number, []) if all(s[2] <= a or b <= s[0] for a, _, b in base)]
         out[number] = base, sorted(base + more)
     return out

@@ -45,11 +45,13 @@ def test_field_adds_what_runs_together_and_masks_it(spark):
     known = [(i, f"{filler()} {rnd.choice([number, phone, lambda: 'a.b@c.example', lambda: '10.1.2.3'])()} {filler()}") for i in range(400)]
     field = train_field(spark.createDataFrame(known, "doc_id long, text string"))
     together = f"call {PHONE} 4111111111111111 now"
-    rows = [(1, together), (2, None), (3, ""), (4, "plain words only"), (5, "7 " * 60_000), (6, "in 1999 at 12:30"), (6, "in 1999 at 12:30")]
+    repeated = "call +1 202-555-0143 today, or write; later 202-555-0143 again, not 303-555-0188"
+    rows = [(1, together), (7, repeated), (2, None), (3, ""), (4, "plain words only"), (5, "7 " * 60_000), (6, "in 1999 at 12:30"), (6, "in 1999 at 12:30")]
     found = personal_data(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, spans int"), field)
     got = {r.doc_id: r for r in found.withColumn("masked", masked_text()).collect()}
     assert got[1].pattern_spans == [] and [KINDS[s.kind] for s in got[1].spans] == ["phone", "card"]
     assert got[1].masked == "call <phone> <card> now"
+    assert got[7].masked == "call <phone> today, or write; later <phone> again, not 303-555-0188"
     assert got[2].masked is None and all(got[i].spans == [] and got[i].masked == dict(rows)[i] for i in (3, 4, 5, 6))
 
 
