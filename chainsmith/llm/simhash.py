@@ -109,10 +109,14 @@ def _compare(max_bits: int, at_once: int):
             cuts = np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(1)) + 1
             starts, ends = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(rows)]))
             sizes = ends - starts
-            pairs = starts[:-1][sizes[:-1] == 2]
+            compared = sizes > 2
+            compared[-1] = True
+            # However few rows it has here, a key that is being passed on goes on being so.
+            compared[0] |= large == tuple(rows[0, :2])
+            pairs = starts[(sizes == 2) & ~compared]
             close = pairs[np.bitwise_count((rows[pairs, 2] ^ rows[pairs + 1, 2]).view(np.uint64)) <= max_bits]
             found = [(rows[close, 3], rows[close + 1, 3])]
-            for k in np.flatnonzero((sizes > 2) | (np.arange(len(sizes)) == len(sizes) - 1)).tolist():
+            for k in np.flatnonzero(compared).tolist():
                 group = rows[starts[k] : ends[k]]
                 if large == tuple(group[0, :2]) or len(group) > at_once:
                     large = tuple(group[0, :2])

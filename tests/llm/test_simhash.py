@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 
 from chainsmith.llm.components import smallest_reachable
-from chainsmith.llm.simhash import close_links, simhash_groups
+from chainsmith.llm.simhash import _compare, close_links, simhash_groups
 
 
 def fingerprint(text: str | None) -> int:
@@ -71,6 +72,18 @@ def test_crowded_keys_are_split_without_losing_links(spark):
     assert {i: found.get(i, i) for i in nodes} == groups(nodes)
 
 
+@pytest.mark.parametrize("last", [1, 2, 3])
+def test_large_key_that_ends_in_the_next_batch(last):
+    def batch(rows):
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], ["mask", "key", "bits", "node"])
+
+    crowded = [(1, 0, 2 * k, k) for k in range(6 + last)]
+    batches = [batch(crowded[:6]), batch([*crowded[6:], (1, 1, 1, 100), (1, 1, 3, 101), (3, 0, 4, 102)])]
+    rows = [r for out in _compare(3, 5)(batches) for r in out.to_pylist()]
+    assert [r["a"] for r in rows if r["b"] is None] == list(range(6 + last))
+    assert [{r["a"], r["b"]} for r in rows if r["b"] is not None] == [{100, 101}]
+
+
 @pytest.mark.parametrize("length", [2, 70])
 def test_components_of_chains(spark, length):
     links = [(i, i + 1) for i in range(length)] + [(500, 501), (501, 501), (None, 7)]
