@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chainsmith.llm.bpe import VOCABULARY_FILE, encode_texts
 from chainsmith.llm.decontamination import benchmark_leaks
-from chainsmith.llm.language import UNDETERMINED, held_out_third, predict_language, train_language_model
+from chainsmith.llm.language import held_out_third, predict_language, train_language_model
 from chainsmith.llm.personal_data import masked_text, personal_data, train_field
 from chainsmith.llm.simhash import simhash_groups
 from chainsmith.llm.tables import read_table, settle, stage
@@ -28,10 +28,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; texts without any letter go."""
+    """Set ``lang`` to the predicted language, if there are labels to learn from; texts without any letter go."""
     model = train_language_model(docs.where(~held_out_third()))
-    judged = predict_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return judged.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return written
+    return predict_language(written, model).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

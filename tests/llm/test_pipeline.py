@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, identify_language, run
 
 PROSE = "Every morning the baker walked along the river and counted the boats that had arrived during the night. "
 ITEM = "Which metal is liquid at room temperature and was used in old thermometers? It is mercury."
@@ -26,3 +26,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert "<email>" in kept[6].text and kept[6].n_chars == len(kept[6].text)
     encoded = run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in encoded} == {1, 6} and all(r.ids for r in encoded)
+
+
+def test_documents_without_labels_stay(spark, tmp_path):
+    rows = [(1, PROSE, None), (2, "Привет", None), (3, "12345 !!", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in identify_language(spark, docs, str(tmp_path)).collect()) == rows[:2]
