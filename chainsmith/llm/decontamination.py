@@ -3,8 +3,9 @@
 The index holds the benchmark items.  Every passage of every text is a query
 against it.  Scores are shares: an item that is asked with its own words scores
 1.  All items that a passage scores at or above the threshold are retrieved and
-then verified: most adjacent word pairs of the item's question, and at least
-half of those of its answer, must stand in the passage.
+then verified in windows of twice the item's own length: one of them must reach
+the threshold too, and hold most adjacent word pairs of the item's question and
+at least half of those of its answer.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, with
 A-Z lower-cased.  An item's answer is its last sentence, or the last quarter of
@@ -16,6 +17,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -189,18 +191,36 @@ class BenchmarkIndex:
             begin = int(first[text]) + (number - int(begins[text])) * self.longest
             yield text, begin, min(begin + 2 * self.longest, int(first[text + 1]))
 
+    def verify(self, passage: np.ndarray, item: int) -> tuple[float, float, float] | None:
+        """Best score of an item in the windows of a passage that hold it, with the overlaps of question and answer."""
+        parts = self.parts[item]
+        pairs = [_pairs(p) for p in parts]
+        own = np.unique(np.concatenate(parts))
+        shares = {w: (p := self.postings[w]).shares[bisect_left(p.items, item)] for w in own.tolist()}
+        size = sum(map(len, parts))
+        step = max(1, size // 8)
+        best = None
+        # A window starts at most a step before each of the item's words.
+        for begin in (np.unique(np.flatnonzero(np.isin(passage, own)) // step) * step).tolist():
+            window = passage[begin : begin + 2 * size]
+            single = set(window.tolist())
+            score = sum(share for w, share in shares.items() if w in single)
+            if score < self.threshold * (1 - 1e-9):
+                continue
+            present = _pairs(window) | single
+            question, answer = (len(p & present) / max(1, len(p)) for p in pairs)
+            if (question >= QUESTION_OVERLAP or not len(parts[0])) and answer >= ANSWER_OVERLAP:
+                best = max(best or (0.0, 0.0, 0.0), (min(1.0, score), question, answer))
+        return best
+
     def leaks(self, words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, float, float]]:
         """Verified items by (text, item): best score, and overlaps of question and answer."""
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
         for text, begin, end in self.passages(words, first):
             passage = words[begin:end]
-            candidates = self.search(passage.tolist())
-            if candidates:
-                present = _pairs(passage) | set(passage.tolist())
-                for item, score in candidates:
-                    question, answer = (len(p & present) / max(1, len(p)) for p in map(_pairs, self.parts[item]))
-                    if (question >= QUESTION_OVERLAP or not len(self.parts[item][0])) and answer >= ANSWER_OVERLAP:
-                        found[text, item] = max(found.get((text, item), (0.0, 0.0, 0.0)), (min(1.0, score), question, answer))
+            for item, _ in self.search(passage.tolist()):
+                if scores := self.verify(passage, item):
+                    found[text, item] = max(found.get((text, item), scores), scores)
         return found
 
 

@@ -31,6 +31,17 @@ def test_copies_are_found_and_clean_texts_are_not(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_a_long_item_does_not_change_the_verdict_on_a_short_one(spark):
+    short = "What is the capital of France? Paris."
+    filler = " ".join(f"{w} of" for w in RARE)
+    scattered = f"{filler} what is {filler} is the {filler} the capital {filler} capital of France {filler} Paris {filler}"
+    docs = spark.createDataFrame([(1, scattered), (2, f"{scattered} {short} {scattered}")], "doc_id long, text string")
+    long = " ".join(f"word{k}" for k in range(3000))
+    for items in ([(1, short), *ITEMS[2:]], [(1, short), *ITEMS[2:], (99, long)]):
+        found = benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+        assert [(r.doc_id, r.item_id) for r in found.where("item_id = 1").collect()] == [(2, 1)]
+
+
 def test_block_max_search_returns_every_item_above_the_threshold():
     index = BenchmarkIndex(ITEMS, threshold=0.35)
     for _ in range(300):
