@@ -2,8 +2,8 @@
 
 Each stage takes the documents its predecessor kept and returns a DataFrame with
 the columns of ``documents``; the last one adds the token ids.  Stages cover all
-rows.  Nulls, empty texts and repeated rows are handled as the operators describe;
-a document without a doc_id is never taken for another's copy.
+rows.  Rows are told apart by a key of their own, so repeated, shared and missing
+doc_ids don't matter: of equal rows one stays, and only the rejected row goes.
 """
 
 from __future__ import annotations
@@ -22,9 +22,23 @@ from chainsmith.llm.tables import read_table, settle, stage
 from chainsmith.operators.joins import sized_broadcast
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``rejected``."""
-    return docs.join(sized_broadcast(settle(rejected.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+ROW = "_row_key"
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, stored so that every later read sees the same keys."""
+    return stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The texts with their row keys in place of doc_ids."""
+    return keyed.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose key is not among the doc_ids of ``rejected``, without their keys."""
+    keys = settle(rejected.select(F.col("doc_id").alias(ROW)).distinct())
+    return keyed.join(sized_broadcast(keys), ROW, "left_anti").drop(ROW)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +51,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    return _without(docs, simhash_groups(docs).where("doc_id != component_id"))
+    """Keep one row of each group of near-duplicates: the first with the smallest doc_id, or without any if none has one."""
+    keyed = _with_keys(docs)
+    groups = simhash_groups(_by_key(keyed)).select(F.col("doc_id").alias(ROW), "component_id")
+    members = settle(groups.join(keyed.select(ROW, "doc_id"), ROW))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = members.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW)).select(ROW)
+    return _without(keyed, members.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which a benchmark item stands."""
-    return _without(docs, benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    keyed = _with_keys(docs)
+    return _without(keyed, benchmark_leaks(_by_key(keyed), read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, identify_language, run
+from corpus_pipeline import STAGES, drop_benchmark_leaks, drop_near_duplicates, identify_language, run
 
 PROSE = "Every morning the baker walked along the river and counted the boats that had arrived during the night. "
 ITEM = "Which metal is liquid at room temperature and was used in old thermometers? It is mercury."
@@ -32,3 +32,16 @@ def test_documents_without_labels_stay(spark, tmp_path):
     rows = [(1, PROSE, None), (2, "Привет", None), (3, "12345 !!", None), (4, None, None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(tuple(r) for r in identify_language(spark, docs, str(tmp_path)).collect()) == rows[:2]
+
+
+def test_rows_with_repeated_shared_or_missing_ids(spark, tmp_path):
+    other = "Seven violins were tuned before noon while rain kept falling on the copper roof of the concert hall. "
+    third = "Engineers replaced the old bridge bearings because salt had eaten through most of the steel plates. "
+    schema = "doc_id long, text string"
+    copies = [(1, PROSE), (1, PROSE), (None, PROSE), (1, other), (None, third), (None, third)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(copies, schema), str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, PROSE), (1, other), (None, third)], key=repr)
+    spark.createDataFrame([(1, ITEM), (2, PROSE[::-1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leaked = [(None, f"{other} {ITEM}"), (1, f"{third} {ITEM}"), (1, other), (None, third)]
+    kept = drop_benchmark_leaks(spark, spark.createDataFrame(leaked, schema), str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(leaked[2:], key=repr)
