@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainsmith.functions import jsonvalue as jv
-from chainsmith.operators.heavy_hitters import misra_gries
 from chainsmith.plans import sql_fragments as _sql
 from chainsmith.plans.operations import PERCENTILE_ACCURACY
 from chainsmith.plans.warehouse import current
@@ -257,14 +256,16 @@ def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Counters per task for the heavy-hitter summary: estimates undercount by at most N / 2001.
-HEAVY_HITTER_COUNTERS = 2000
+# Values the frequency sketch keeps count of: estimates are off by at most N / 4600.
+HEAVY_HITTER_COUNTERS = 10_000
 
 
 def approx_top_contracts(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    """Approximate top recipients by calls, from bounded-memory Misra-Gries summaries."""
+    """Approximate top recipients by calls, from a frequency sketch of bounded size."""
     txs = current(spark, root, "transactions").where(F.col("to").isNotNull())
-    estimates = misra_gries(txs, "to", HEAVY_HITTER_COUNTERS).select(F.col("value").alias("to_address"), F.col("count").alias("calls"))
+    # All counted values are ranked, so that ties go to the smaller address.
+    counted = F.expr(f"approx_top_k(`to`, {HEAVY_HITTER_COUNTERS}, {HEAVY_HITTER_COUNTERS})")
+    estimates = txs.agg(counted.alias("found")).select(F.inline("found").alias("to_address", "calls"))
     top = _ranked(estimates, [F.col("calls").desc(), F.col("to_address").asc()], n)
     return top.select("rank", "to_address", "calls")
 

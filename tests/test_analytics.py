@@ -91,6 +91,11 @@ def test_heavy_hitters(spark, folder):
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
 
 
+def test_heavy_hitters_need_no_python_workers(spark, folder):
+    plan = activity.approx_top_contracts(spark, str(folder))._jdf.queryExecution().toString()
+    assert "approx_top_k" in plan and "MapInPandas" not in plan
+
+
 def _brute_canonical(nodes):
     """Walk every head's ancestry; per number pick the highest head (ties by smaller head hash)."""
     by_hash = {h: (n, p) for h, n, p in nodes}
