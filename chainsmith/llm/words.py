@@ -31,7 +31,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 @dataclass(frozen=True)
 class Texts:
-    """Bytes of several texts with A-Z lower-cased, a line feed after each; text i starts at ``bounds[i]``."""
+    """Bytes of several texts, a line feed after each, A-Z lower-cased if asked for; text i starts at ``bounds[i]``."""
 
     data: np.ndarray
     bounds: np.ndarray
@@ -46,7 +46,7 @@ class Texts:
         return starts, ends, np.searchsorted(starts, self.bounds)
 
 
-def texts_of(column: pa.Array) -> Texts:
+def texts_of(column: pa.Array, lower: bool = True) -> Texts:
     """The texts of an Arrow string column; a null counts as the empty text."""
     filled = pc.fill_null(column.cast(pa.large_string()), "")
     nothing, line_feed = (pa.scalar(x, pa.large_string()) for x in ("", "\n"))
@@ -54,11 +54,11 @@ def texts_of(column: pa.Array) -> Texts:
     _, offsets, data = ended.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(ended) + 1, ended.offset * 8)
     raw = np.frombuffer(data, np.uint8, bounds[-1] - bounds[0], bounds[0]) if len(ended) else np.zeros(0, np.uint8)
-    return Texts(LOWER[raw], bounds - bounds[0])
+    return Texts(LOWER[raw] if lower else raw, bounds - bounds[0])
 
 
 def pieces(
-    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = PIECE_BYTES
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = PIECE_BYTES, lower: bool = True
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Slices of the batches holding about ``max_bytes`` of text each (a longer text comes alone and whole)."""
     for batch in batches:
@@ -69,7 +69,7 @@ def pieces(
             limit = (ends[row - 1] if row else 0) + max_bytes
             stop = max(row + 1, int(np.searchsorted(ends, limit, side="right")))
             part = batch.slice(row, stop - row)
-            yield part, texts_of(part.column(column))
+            yield part, texts_of(part.column(column), lower)
             row = stop
 
 
