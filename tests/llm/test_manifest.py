@@ -30,20 +30,20 @@ def climb(nodes: list[str]) -> tuple[str, list[list[str]]]:
     return root, [run[:k] + run[k + 1 :] + upper[i] for i, run in enumerate(runs) for k in range(len(run))]
 
 
-def plain_manifest(rows: list[tuple]) -> list[tuple]:
+def plain_manifest(rows: list[tuple], leaf=lambda row: plain_leaf(*row[:3])) -> list[tuple]:
     groups = defaultdict(list)
     for row in rows:
-        groups[row[1]].append((row[0], plain_leaf(*row[:3])))
+        groups[row[1]].append((row[0], leaf(row)))
     names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
     trees = {}
     for name in names:
         groups[name].sort(key=lambda n: (n[0] is not None, n[0] or 0, n[1]))
-        trees[name] = climb([leaf for _, leaf in groups[name]])
+        trees[name] = climb([digest for _, digest in groups[name]])
     root, upper = climb([trees[name][0] for name in names])
     return [
-        (doc_id, leaf, trees[name][0], root, sha(*proof, *upper[i]))
+        (doc_id, digest, trees[name][0], root, sha(*proof, *upper[i]))
         for i, name in enumerate(names)
-        for (doc_id, leaf), proof in zip(groups[name], trees[name][1])
+        for (doc_id, digest), proof in zip(groups[name], trees[name][1])
     ]
 
 
