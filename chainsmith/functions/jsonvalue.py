@@ -34,6 +34,42 @@ def is_single(marked: Column) -> Column:
     return F.coalesce(ended & F.variant_get(marked, "$[2]", "variant").isNull(), F.lit(False))
 
 
+# A variant holds at most 128 MB, and the plain parser takes strings of at most 20 million characters.  Texts beyond this
+# many bytes are therefore read in parts.
+LARGE_TEXT = 16 << 20
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
+def is_large(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text) > LARGE_TEXT, F.lit(False))
+
+
+def member_of_large(text: Column, name: str, list_name: str, names: list[str]) -> Column:
+    """The member ``name`` of a large JSON object, in parts that each fit into a variant.
+
+    A struct of ``single`` (the text is exactly one JSON value), ``keys`` (those of the member, if it is an object),
+    ``present`` and ``is_null``, ``head`` (an object of the member's fields ``names``) and ``items`` (the elements of
+    the member, or of its field ``list_name``).
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":null}}]'))
+    both = F.from_json(marked, "array<string>", _ANY_LENGTH)
+    fields = F.from_json(both[0], "map<string,string>", _ANY_LENGTH)
+    head_type = ",".join(f"`{n}`:variant" for n in names)
+
+    def typed(member_type: str) -> Column:
+        return F.from_json(marked, f"array<struct<`{name}`:{member_type}>>", _ANY_LENGTH)[0][name]
+
+    head, items = typed(f"struct<{head_type}>"), typed(f"struct<`{list_name}`:array<variant>>")[list_name]
+    return F.struct(
+        F.coalesce((F.size(both) == 2) & (both[1] == f'{{"{END_MARK}":null}}'), F.lit(False)).alias("single"),
+        F.map_keys(typed("map<string,string>")).alias("keys"),
+        F.coalesce(F.map_contains_key(fields, name), F.lit(False)).alias("present"),
+        fields[name].isNull().alias("is_null"),
+        F.to_variant_object(head).alias("head"),
+        F.coalesce(typed("array<variant>"), items).alias("items"),
+    )
+
+
 def field(value: Column, name: str) -> Column:
     """The variant at key ``name`` of an object (SQL null when absent or not an object)."""
     return F.variant_get(value, _path(name), "variant")

@@ -52,30 +52,53 @@ MISSING = "missing"
 
 
 def classify(replies: DataFrame) -> DataFrame:
-    """Add ``outcome`` and the parsed ``result`` (variant) to each reply row.
+    """Add ``outcome``, the parsed ``result`` (variant) and ``items`` to each reply row.
 
     The body is parsed exactly once per row: later expressions refer to the
     parsed column, never to the parse expression itself, so the optimizer
     cannot copy the parse into every field check.
+
+    A reply may have any size.  A large one is read in parts: ``items`` holds
+    its receipts or transactions, and ``result`` only the other fields.  For
+    all others ``items`` is null; ``result_items`` gives the elements of both.
     """
-    parsed = replies.withColumn("_v", jv.parse_marked(F.col("body"))).withColumn(
-        "_result", F.variant_get("_v", "$[0].result", "variant")
+    body = F.col("body")
+    large = jv.is_large(body)
+    head = [f.wire for f in wire_fields("blocks") if f.kind != TX_LIST]
+    parsed = (
+        replies.withColumn("_v", F.when(~large, jv.parse_marked(body)))
+        .withColumn("_large", F.when(large, jv.member_of_large(body, "result", "transactions", head)))
+        .withColumn("_result", F.variant_get("_v", "$[0].result", "variant"))
     )
-    v, result = F.col("_v"), F.col("_result")
+    v, result, parts = F.col("_v"), F.col("_result"), F.col("_large")
     outcome = (
-        F.when(F.col("error").isNotNull() | F.col("body").isNull(), F.lit(TRANSPORT))
-        .when(~jv.is_single(v), F.lit(NOT_JSON))
-        .when(result.isNull(), F.lit(RPC_ERROR))
-        .when(F.is_variant_null(result), F.lit(NULL_RESULT))
+        F.when(F.col("error").isNotNull() | body.isNull(), F.lit(TRANSPORT))
+        .when(~F.coalesce(parts["single"], jv.is_single(v)), F.lit(NOT_JSON))
+        .when(~F.coalesce(parts["present"], result.isNotNull()), F.lit(RPC_ERROR))
+        .when(F.coalesce(parts["is_null"], F.is_variant_null(result)), F.lit(NULL_RESULT))
         .otherwise(F.lit(OK))
     )
+    # A large result that is no object has no other fields; the placeholder is neither an object nor an array.
+    result = F.coalesce(result, parts["head"], F.parse_json(F.lit("false")))
     return (
         parsed.withColumn("outcome", outcome)
         .withColumn("result", F.when(F.col("outcome") == OK, result))
-        .drop("_v", "_result")
+        .withColumn("items", F.when(F.col("outcome") == OK, parts["items"]))
+        .withColumn("large_keys", parts["keys"])
+        .drop("_v", "_result", "_large")
     )
 
 
+def result_transactions(result: str = "block_result", items: str = "block_items") -> Column:
+    """The transactions of a block result, whatever its size; null when it has no such array."""
+    return F.coalesce(F.col(items), jv.as_array(jv.field(F.col(result), "transactions")))
+
+
+def result_receipts(result: str = "receipts_result", items: str = "receipts_items") -> Column:
+    """The receipts of a receipts result, whatever its size; null when it is no array."""
+    return F.coalesce(F.col(items), jv.as_array(F.col(result)))
+
+
 def counted(replies: DataFrame) -> DataFrame:
     """The reply that counts per (run_id, requested_number): latest received_at, then larger reply_id.
 
@@ -93,8 +116,6 @@ def _wire_ok(obj: Column, f: Field) -> Column:
         ok = jv.is_string(value)
     elif f.kind == TEXT_LIST:
         ok = jv.is_array(value)
-    elif f.kind == TX_LIST:
-        ok = F.coalesce(F.forall(jv.as_array(value), transaction_ok), F.lit(False))
     elif f.kind == LOGS:
         ok = jv.is_array(value)
     else:
@@ -105,7 +126,7 @@ def _wire_ok(obj: Column, f: Field) -> Column:
 
 
 def _all_ok(obj: Column, entity: str) -> Column:
-    return reduce(lambda a, b: a & b, (_wire_ok(obj, f) for f in wire_fields(entity)))
+    return reduce(lambda a, b: a & b, (_wire_ok(obj, f) for f in wire_fields(entity) if f.kind != TX_LIST))
 
 
 def transaction_ok(tx: Column) -> Column:
@@ -116,14 +137,14 @@ def receipt_ok(receipt: Column) -> Column:
     return _all_ok(receipt, "receipts")
 
 
-def block_result_ok(result: Column) -> Column:
+def block_result_ok(result: Column, transactions: Column) -> Column:
     """Every block field present with the right JSON kind, and every embedded transaction valid."""
-    return _all_ok(result, "blocks")
+    return _all_ok(result, "blocks") & F.coalesce(F.forall(transactions, transaction_ok), F.lit(False))
 
 
-def receipts_result_ok(result: Column) -> Column:
+def receipts_result_ok(receipts: Column) -> Column:
     """The receipts result is an array of valid receipt objects (an empty array is valid)."""
-    return F.coalesce(F.forall(jv.as_array(result), receipt_ok), F.lit(False))
+    return F.coalesce(F.forall(receipts, receipt_ok), F.lit(False))
 
 
 def _verdict(outcome: Column, valid: Column) -> Column:
@@ -139,7 +160,8 @@ def pair_replies(block_replies: DataFrame, receipt_replies: DataFrame) -> DataFr
     """One row per (run_id, requested_number) seen in either table, with both verdicts.
 
     Columns: run_id, requested_number, block_result, receipts_result (variants,
-    null unless usable), block_reason, receipts_reason (null when usable).
+    null unless usable), block_items, receipts_items (the elements of large
+    results), block_reason, receipts_reason (null when usable).
     Both tables are hash-partitioned once on (run_id, requested_number); the
     retry window and the pairing join reuse that partitioning, so the bodies
     cross the network once.  Each body is parsed once, right after that
@@ -151,14 +173,16 @@ def pair_replies(block_replies: DataFrame, receipt_replies: DataFrame) -> DataFr
     b = counted(classify(block_replies.select(*cols).repartition(parts, *REPLY_KEY)).drop("body", "error"))
     b = b.select(
         *REPLY_KEY,
-        _verdict(F.col("outcome"), block_result_ok(F.col("result"))).alias("block_reason"),
+        _verdict(F.col("outcome"), block_result_ok(F.col("result"), result_transactions("result", "items"))).alias("block_reason"),
         F.col("result").alias("block_result"),
+        F.col("items").alias("block_items"),
     )
     r = counted(classify(receipt_replies.select(*cols).repartition(parts, *REPLY_KEY)).drop("body", "error"))
     r = r.select(
         *REPLY_KEY,
-        _verdict(F.col("outcome"), receipts_result_ok(F.col("result"))).alias("receipts_reason"),
+        _verdict(F.col("outcome"), receipts_result_ok(result_receipts("result", "items"))).alias("receipts_reason"),
         F.col("result").alias("receipts_result"),
+        F.col("items").alias("receipts_items"),
     )
     paired = b.join(r, REPLY_KEY, "full_outer")
     return paired.select(
@@ -170,7 +194,9 @@ def pair_replies(block_replies: DataFrame, receipt_replies: DataFrame) -> DataFr
             "receipts_reason"
         ),
         "block_result",
+        "block_items",
         "receipts_result",
+        "receipts_items",
     )
 
 
@@ -211,7 +237,7 @@ def typed_value(obj: Column, f: Field) -> Column:
             jv.as_array(jv.field(obj, f.wire)), lambda x: F.coalesce(F.try_variant_get(x, "$", "string"), F.to_json(x))
         )
     if f.kind == TX_LIST:
-        return F.transform(jv.as_array(jv.field(obj, f.wire)), lambda t: F.try_variant_get(t, "$.hash", "string"))
+        return F.transform(result_transactions(), lambda t: F.try_variant_get(t, "$.hash", "string"))
     if f.kind == LOGS:
         return F.transform(jv.as_array(jv.field(obj, f.wire)), lambda x: jv.compact_text(x))
     raise ValueError(f.kind)
@@ -274,7 +300,7 @@ def attach_block_time(rows: DataFrame, blocks: DataFrame, columns: list[str], ke
 def transaction_rows(accepted_pairs: DataFrame, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
     """Typed transactions before the time lookup, with their own block's number and time."""
     keep = keep or []
-    exploded = _exploded(accepted_pairs, jv.as_array(jv.field(F.col("block_result"), "transactions")), keep, outer)
+    exploded = _exploded(accepted_pairs, result_transactions(), keep, outer)
     return exploded.select(
         "run_id", *keep, "_own_number", "_own_time", "_pos", *typed_fields(F.col("_obj"), "transactions")
     )
@@ -283,7 +309,7 @@ def transaction_rows(accepted_pairs: DataFrame, keep: list[str] | None = None, o
 def receipt_rows(accepted_pairs: DataFrame, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
     """Typed receipts before the time lookup, with their own block's number and time."""
     keep = keep or []
-    exploded = _exploded(accepted_pairs, jv.as_array(F.col("receipts_result")), keep, outer)
+    exploded = _exploded(accepted_pairs, result_receipts(), keep, outer)
     return exploded.select("run_id", *keep, "_own_number", "_own_time", "_pos", *typed_fields(F.col("_obj"), "receipts"))
 
 

@@ -47,8 +47,8 @@ def rejected_blocks(spark: SparkSession, root: str) -> DataFrame:
 def summarize_runs(paired: DataFrame) -> DataFrame:
     """Per run: requested, accepted and rejected numbers, transactions and receipts kept."""
     ok = F.col("block_reason").isNull() & F.col("receipts_reason").isNull()
-    txs = F.size(jv.as_array(jv.field(F.col("block_result"), "transactions")))
-    rcs = F.size(jv.as_array(F.col("receipts_result")))
+    txs = F.size(rp.result_transactions())
+    rcs = F.size(rp.result_receipts())
     return paired.groupBy("run_id").agg(
         F.count("*").alias("requested"),
         F.count_if(ok).alias("accepted_blocks"),
@@ -77,7 +77,7 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     # The time lookup never adds or drops rows, so typed rows are counted before it.
     t_txs = rp.transaction_rows(acc).groupBy("run_id").agg(F.count("*").alias("t_transactions"))
     t_sets = (
-        acc.where(jv.as_array(F.col("receipts_result")).isNotNull())
+        acc.where(rp.result_receipts().isNotNull())
         .select("run_id", "requested_number")
         .distinct()
         .groupBy("run_id")
@@ -120,7 +120,7 @@ def quantity_decode_audit(spark: SparkSession, root: str) -> DataFrame:
     One global aggregate of conditional counts (map-side combined), then unpivoted.
     """
     ok_blocks = rp.classify(tables.block_replies(spark, root).select("body", "error")).where(F.col("outcome") == rp.OK)
-    txs = ok_blocks.select(F.explode(jv.as_array(jv.field(F.col("result"), "transactions"))).alias("tx"))
+    txs = ok_blocks.select(F.explode(rp.result_transactions("result", "items")).alias("tx"))
 
     def outcome(name: str):
         value = jv.field(F.col("tx"), name)
@@ -157,10 +157,10 @@ def unknown_reply_fields(spark: SparkSession, root: str) -> DataFrame:
     cols = ["reply_id", "body", "error"]
     b = rp.classify(tables.block_replies(spark, root).select(*cols)).where(F.col("outcome") == rp.OK)
     r = rp.classify(tables.receipt_replies(spark, root).select(*cols)).where(F.col("outcome") == rp.OK)
-    block_keys = b.select("reply_id", F.lit("block").alias("kind"), F.explode(_object_keys(F.col("result"))).alias("field"))
-    tx_objs = b.select("reply_id", F.explode(jv.as_array(jv.field(F.col("result"), "transactions"))).alias("o"))
+    block_keys = b.select("reply_id", F.lit("block").alias("kind"), F.explode(F.coalesce("large_keys", _object_keys(F.col("result")))).alias("field"))
+    tx_objs = b.select("reply_id", F.explode(rp.result_transactions("result", "items")).alias("o"))
     tx_keys = tx_objs.select("reply_id", F.lit("transaction").alias("kind"), F.explode(_object_keys(F.col("o"))).alias("field"))
-    rc_objs = r.select("reply_id", F.explode(jv.as_array(F.col("result"))).alias("o"))
+    rc_objs = r.select("reply_id", F.explode(rp.result_receipts("result", "items")).alias("o"))
     rc_keys = rc_objs.select("reply_id", F.lit("receipt").alias("kind"), F.explode(_object_keys(F.col("o"))).alias("field"))
     known = (
         (F.col("kind") == "block") & F.col("field").isin(known_wire_names("blocks"))
@@ -174,7 +174,7 @@ def unknown_reply_fields(spark: SparkSession, root: str) -> DataFrame:
 def value_overflow_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Indexed transactions whose wire value is 2^64 wei or more (stored as zero), with the exact value."""
     acc = rp.accepted(paired_replies(spark, root))
-    txs = acc.select("run_id", F.explode(jv.as_array(jv.field(F.col("block_result"), "transactions"))).alias("tx"))
+    txs = acc.select("run_id", F.explode(rp.result_transactions()).alias("tx"))
     wired = txs.select(
         "run_id",
         jv.text(jv.field(F.col("tx"), "hash")).alias("hash"),
