@@ -30,8 +30,8 @@ def with_run_order(df: DataFrame, runs: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, runs: DataFrame, key: str | list[str], prefer: str | None = None) -> DataFrame:
     """One row per key value: the one from the latest-started run (ties: larger run_id).
 
-    Within one run, rows whose boolean column ``prefer`` is true win.  The
-    result keeps the input's columns (run_id included).
+    Within one run, the row with the largest value in the column ``prefer``
+    wins.  The result keeps the input's columns (run_id included).
     """
     keys = [key] if isinstance(key, str) else list(key)
     ordered = with_run_order(df, runs)

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from chainsmith.functions import hexcodec as hx
 from chainsmith.functions import jsonvalue as jv
+from chainsmith.operators.joins import sized_broadcast
 from chainsmith.schemas import (
+    LANDING_KEY,
     LOGS,
     QTY,
     STATUS,
@@ -39,6 +41,8 @@ from chainsmith.schemas import (
 )
 
 REPLY_KEY = ["run_id", "requested_number"]
+# Where a typed record stood: the number asked for, and its place in the reply.
+PLACE = ["requested_number", "_pos"]
 
 # Reply outcomes, in the order they are tested.
 TRANSPORT = "transport"
@@ -54,9 +58,9 @@ MISSING = "missing"
 def classify(replies: DataFrame) -> DataFrame:
     """Add ``outcome``, the parsed ``result`` (variant) and ``items`` to each reply row.
 
-    The body is parsed exactly once per row: later expressions refer to the
-    parsed column, never to the parse expression itself, so the optimizer
-    cannot copy the parse into every field check.
+    The body is parsed exactly once per row: the parsed value comes out of a
+    generator, whose expression the optimizer neither copies into the checks
+    above it nor draws conclusions from.
 
     A reply may have any size.  A large one is read in parts: ``items`` holds
     its receipts or transactions, and ``result`` only the other fields.  For
@@ -65,12 +69,14 @@ def classify(replies: DataFrame) -> DataFrame:
     body = F.col("body")
     large = jv.is_large(body)
     head = [f.wire for f in wire_fields("blocks") if f.kind != TX_LIST]
-    parsed = (
-        replies.withColumn("_v", F.when(~large, jv.parse_marked(body)))
-        .withColumn("_large", F.when(large, jv.member_of_large(body, "result", "transactions", head)))
-        .withColumn("_result", F.variant_get("_v", "$[0].result", "variant"))
+    value = F.struct(
+        F.when(~large, jv.parse_marked(body)).alias("whole"),
+        F.when(large, jv.member_of_large(body, "result", "transactions", head)).alias("parts"),
     )
-    v, result, parts = F.col("_v"), F.col("_result"), F.col("_large")
+    parsed = replies.withColumn("_value", F.explode(F.array(value))).withColumn(
+        "_result", F.variant_get("_value.whole", "$[0].result", "variant")
+    )
+    v, result, parts = F.col("_value.whole"), F.col("_result"), F.col("_value.parts")
     outcome = (
         F.when(F.col("error").isNotNull() | body.isNull(), F.lit(TRANSPORT))
         .when(~F.coalesce(parts["single"], jv.is_single(v)), F.lit(NOT_JSON))
@@ -85,7 +91,7 @@ def classify(replies: DataFrame) -> DataFrame:
         .withColumn("result", F.when(F.col("outcome") == OK, result))
         .withColumn("items", F.when(F.col("outcome") == OK, parts["items"]))
         .withColumn("large_keys", parts["keys"])
-        .drop("_v", "_result", "_large")
+        .drop("_value", "_result")
     )
 
 
@@ -247,9 +253,10 @@ def typed_fields(obj: Column, entity: str) -> list[Column]:
     return [typed_value(obj, f).alias(f.column) for f in wire_fields(entity)]
 
 
-def typed_blocks(accepted_pairs: DataFrame) -> DataFrame:
+def typed_blocks(accepted_pairs: DataFrame, with_place: bool = False) -> DataFrame:
     """One typed block per accepted (run_id, number), in table column order, with run_id first."""
-    return accepted_pairs.select("run_id", *typed_fields(F.col("block_result"), "blocks"))
+    place = ["requested_number", F.lit(0).alias("_pos")] if with_place else []
+    return accepted_pairs.select("run_id", *place, *typed_fields(F.col("block_result"), "blocks"))
 
 
 def typed_block_fields(*names: str) -> list[Column]:
@@ -313,7 +320,7 @@ def receipt_rows(accepted_pairs: DataFrame, keep: list[str] | None = None, outer
     return exploded.select("run_id", *keep, "_own_number", "_own_time", "_pos", *typed_fields(F.col("_obj"), "receipts"))
 
 
-def _timed(rows: DataFrame, entity: str, blocks: DataFrame | None) -> DataFrame:
+def _timed(rows: DataFrame, entity: str, blocks: DataFrame | None, keep: list[str]) -> DataFrame:
     """Attach block times to exploded rows that were checkpointed once.
 
     The rows carry their own block's number and time, and empty blocks keep a
@@ -326,14 +333,27 @@ def _timed(rows: DataFrame, entity: str, blocks: DataFrame | None) -> DataFrame:
     if blocks is None:
         blocks = rows.select("run_id", F.col("_own_number").alias("number"), F.col("_own_time").alias("datetime")).distinct()
     cols = [f.column for f in wire_fields(entity)] + ["datetime"]
-    return attach_block_time(rows.where(F.col("_pos").isNotNull()), blocks, cols)
+    return attach_block_time(rows.where(F.col("_pos").isNotNull()), blocks, cols, keep)
 
 
-def typed_transactions(accepted_pairs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+def typed_transactions(accepted_pairs: DataFrame, blocks: DataFrame | None = None, with_place: bool = False) -> DataFrame:
     """Every transaction of an accepted block, typed, with its block's time."""
-    return _timed(transaction_rows(accepted_pairs, outer=blocks is None), "transactions", blocks)
+    rows = transaction_rows(accepted_pairs, PLACE[:1], outer=blocks is None)
+    return _timed(rows, "transactions", blocks, PLACE if with_place else [])
 
 
-def typed_receipts(accepted_pairs: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+def typed_receipts(accepted_pairs: DataFrame, blocks: DataFrame | None = None, with_place: bool = False) -> DataFrame:
     """Every receipt of an accepted block, typed, logs as compact JSON text, with its block's time."""
-    return _timed(receipt_rows(accepted_pairs, outer=blocks is None), "receipts", blocks)
+    rows = receipt_rows(accepted_pairs, PLACE[:1], outer=blocks is None)
+    return _timed(rows, "receipts", blocks, PLACE if with_place else [])
+
+
+def last_per_key(rows: DataFrame, entity: str) -> DataFrame:
+    """Typed records with their place, of which a later one of the same run replaces an earlier one with its key.
+
+    Repeated keys are rare, so only keys and places are moved between tasks to find the replaced records.
+    """
+    key = ["run_id", LANDING_KEY[entity]]
+    order = Window.partitionBy(*key).orderBy(*(F.desc(c) for c in PLACE))
+    replaced = rows.select(*key, *PLACE).withColumn("_rank", F.row_number().over(order)).where("_rank > 1").drop("_rank")
+    return rows.join(sized_broadcast(replaced), ["run_id", *PLACE], "left_anti").drop(*PLACE)
