@@ -41,8 +41,10 @@ def test_quantity_vectors(spark):
 
 
 def test_status_vectors(spark):
-    df = spark.createDataFrame([("0x00",), ("0x01",), ("0x11",), ("yes",)], "t string")
-    assert [r[0] for r in df.select(hx.decode_status("t")).collect()] == [False, True, False, False]
+    """True exactly for texts that decode to 1, null for null."""
+    expected = {None: None, "+1": True, "0x" + "0" * 30 + "1": True, "0x2": False, "0x0": False, "0x10000000000000001": False, "1 ": False}
+    df = spark.createDataFrame([(t,) for t in expected], "t string")
+    assert [r[0] for r in df.select(hx.decode_status("t")).collect()] == list(expected.values())
 
 
 def test_block_time_vectors(spark):
