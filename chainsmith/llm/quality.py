@@ -25,14 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from chainsmith.llm.tables import read_table, settle
+from chainsmith.llm.tables import read_table, settle, stage
+from chainsmith.operators.joins import sized_broadcast
 
 BLOCK_BYTES = 256
 DICTIONARY_BYTES = 1 << 17
 LEVEL = 1
-# About this many blocks of each quality fill a dictionary, and about this many texts of each quality fit the curve.
+# The model is learned from about this many texts of each quality, and a dictionary from about this many blocks.
+TRAINING_TEXTS = 10_000
 DICTIONARY_BLOCKS = 16_000
-CURVE_TEXTS = 5_000
 
 
 @dataclass(frozen=True)
@@ -73,15 +74,10 @@ def _dictionary(blocks: list[bytes]) -> bytes:
         return b"".join(blocks)[-DICTIONARY_BYTES:]
 
 
-def _shares(sizes: DataFrame, wanted: int) -> dict[int, float]:
-    """The share to draw of each quality, to get about ``wanted`` of ``n``."""
-    return {r["quality"]: min(1.0, wanted / r["n"]) for r in sizes.collect()}
-
-
 def _drawn_blocks(texts: DataFrame, wanted: int) -> dict[int, list[bytes]]:
     """About ``wanted`` blocks of each quality, spread over all texts."""
-    blocks = F.ceil(F.octet_length("text") / BLOCK_BYTES)
-    shares = _shares(texts.groupBy("quality").agg(F.sum(blocks).alias("n")), wanted)
+    sizes = texts.groupBy("quality").agg(F.sum(F.ceil(F.octet_length("text") / BLOCK_BYTES)).alias("n")).collect()
+    shares = {r["quality"]: min(1.0, wanted / r["n"]) for r in sizes}
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,36 +90,43 @@ def _drawn_blocks(texts: DataFrame, wanted: int) -> dict[int, list[bytes]]:
                     yield pa.RecordBatch.from_arrays([pa.array([quality] * len(own), pa.int32()), pa.array(own, pa.binary())], ["quality", "block"])
 
     samples: dict[int, list[bytes]] = {0: [], 1: []}
-    rows = texts.mapInArrow(draw, "quality int, block binary").toArrow()
+    rows = texts.select("doc_id", "quality", "text").mapInArrow(draw, "quality int, block binary").toArrow()
     for quality, block in sorted(zip(rows["quality"].to_pylist(), rows["block"].to_pylist())):
         samples[quality].append(block)
     return samples
 
 
+def _drawn_texts(docs: DataFrame, labels: DataFrame, wanted: int) -> DataFrame:
+    """About ``wanted`` texts of each quality, each with the number of labels it stands for as ``weight``.
+
+    Labels are drawn before texts are looked up, so no text is moved between tasks but for the drawn ones.
+    """
+    known = labels.select("doc_id", F.col("quality").cast("int")).where("doc_id is not null and quality in (0, 1)")
+    weight = F.lit(1.0)
+    for r in known.groupBy("quality").count().collect():
+        weight = F.when(F.col("quality") == r["quality"], max(1.0, r["count"] / wanted)).otherwise(weight)
+    drawn = known.withColumn("weight", weight).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("weight") < (1 << 30))
+    texts = docs.select("doc_id", F.col("text").cast("string")).where("text != ''")
+    return stage(texts.join(sized_broadcast(drawn), "doc_id"), "labelled-texts")
+
+
 def train_quality_model(
-    labelled: DataFrame, dictionary_blocks: int = DICTIONARY_BLOCKS, curve_texts: int = CURVE_TEXTS
+    docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, dictionary_blocks: int = DICTIONARY_BLOCKS
 ) -> QualityModel:
-    """Learn from the rows of ``labelled`` (``doc_id``, ``text``, ``quality``: 0 or 1) that have a text and a quality.
+    """Learn from the rows of ``docs`` (``doc_id``, ``text``) that have a quality, 0 or 1, in ``labels``.
 
-    Half of the texts fill the dictionaries, the other half fits the curve.  ``dictionary_blocks`` and ``curve_texts``
-    bound what is drawn of each quality.
+    ``texts`` bounds how many are drawn of each quality.  Half of them fill the dictionaries with ``dictionary_blocks``
+    blocks each, the other half fits the curve.
     """
-    usable = labelled.select("doc_id", F.col("text").cast("string"), F.col("quality").cast("int")).where("text != '' and quality in (0, 1)")
-    counts = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
+    drawn = _drawn_texts(docs, labels, texts)
+    counts = {r["quality"]: r["n"] for r in drawn.groupBy("quality").agg(F.sum("weight").alias("n")).collect()}
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     fits_curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(2)) == 0
-    samples = _drawn_blocks(usable.where(~fits_curve), dictionary_blocks)
+    samples = _drawn_blocks(drawn.where(~fits_curve), dictionary_blocks)
     if not (samples[0] and samples[1]):
         return QualityModel((), (0.0,), (share,))
     model = QualityModel((_dictionary(samples[0]), _dictionary(samples[1])), (0.0,), (share,))
-    others = usable.where(fits_curve)
-    shares = _shares(others.groupBy("quality").agg(F.count("*").alias("n")), curve_texts)
-    if not shares:
-        return model
-    share_of_own = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("quality"))
-    drawn = others.withColumn("_share", share_of_own).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("_share") * (1 << 30))
-    # A drawn text stands for all those of its quality that weren't.
-    curve = drawn.select("text", F.col("quality").cast("double").alias("label"), (1 / F.col("_share")).alias("weight"))
+    curve = drawn.where(fits_curve).select("text", F.col("quality").cast("double").alias("label"), "weight")
     points = settle(_with_number(curve, model, "advantage", on_curve=False).select("advantage", "label", "weight"))
     if points.isEmpty():
         return model
@@ -161,7 +164,7 @@ def scored_quality(spark: SparkSession, root: str, threshold: float = 0.3) -> Da
     """The quality score of every document, learned from labelled documents outside the held-out fifth."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").select("doc_id", "quality")
-    model = train_quality_model(docs.where(~held_out_fifth()).join(labels, "doc_id"))
+    model = train_quality_model(docs, labels.where(~held_out_fifth()))
     score = F.col("quality_score")
     return score_quality(docs, model).select(
         "doc_id", held_out_fifth().alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted")

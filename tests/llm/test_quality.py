@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from chainsmith.llm.quality import score_quality, train_quality_model
+from chainsmith.llm.quality import QualityModel, score_quality, train_quality_model
 
 SYLLABLES = "an ber con del er for ing lo mar nen ost per qui ron sta ter und ver wa zen".split()
 
@@ -21,10 +21,14 @@ def invented_rows(seed: int, n: int) -> list[tuple[int, str, int]]:
     return rows
 
 
+def learn(labelled) -> QualityModel:
+    return train_quality_model(labelled.drop("quality"), labelled.drop("text"))
+
+
 def test_unseen_texts_are_told_apart(spark):
     schema = "doc_id long, text string, quality int"
     odd = [(1, None, 1), (2, "", 0), (3, "no label", None), (None, "no id", 1)]
-    model = train_quality_model(spark.createDataFrame(invented_rows(1, 800) + odd, schema))
+    model = learn(spark.createDataFrame(invented_rows(1, 800) + odd, schema))
     unseen = invented_rows(2, 400)
     rows = [(i, t, "clash") for i, t, _ in unseen] + [(1, None, None), (2, "", "x"), (3, "an ber con. " * 50_000, "x"), (4, "a", "x"), unseen[0][:2] + ("x",)]
     got = [(r.doc_id, r.quality_score) for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string, quality_score string"), model).collect()]
@@ -38,9 +42,9 @@ def test_labels_that_tell_nothing(spark):
     schema = "doc_id long, text string, quality int"
     nothing = spark.createDataFrame([], schema)
     texts = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
-    assert {r.quality_score for r in score_quality(texts, train_quality_model(nothing)).collect()} == {0.5}
+    assert {r.quality_score for r in score_quality(texts, learn(nothing)).collect()} == {0.5}
     all_good = spark.createDataFrame([(i, "fine words", 1) for i in range(8)], schema)
-    assert {round(r.quality_score, 6) for r in score_quality(texts, train_quality_model(all_good)).collect()} == {0.9}
+    assert {round(r.quality_score, 6) for r in score_quality(texts, learn(all_good)).collect()} == {0.9}
     few = spark.createDataFrame([(i, f"words {i}", i % 2) for i in range(12)], schema)
-    assert score_quality(texts, train_quality_model(few)).count() == 2
-    assert score_quality(texts.limit(0), train_quality_model(few)).count() == 0
+    assert score_quality(texts, learn(few)).count() == 2
+    assert score_quality(texts.limit(0), learn(few)).count() == 0
