@@ -22,6 +22,7 @@ def test_odd_vectors_ties_and_copies(spark):
     good |= {i: [9.0, 0.0, 0.0, 1.0, 0.0, 0.0] for i in range(200, 260)}  # copies, nearest to many
     odd = {300: None, 301: [0.0] * 6, 302: [1.0, None, 0.0, 0.0, 0.0, 0.0], 303: [float("nan")] * 6, 304: [float("inf")] + [0.0] * 5, 305: []}
     rows = [(i, v, "x") for i, v in (good | odd).items()]
+    rows += [rows[10], rows[10], rows[17], rows[200]]  # repeated rows count once
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
     got: dict[int, list] = {}
     for r in nearest_neighbours(frame, F.col("vec_id") % 10 == 0, 20).orderBy("query_id", "rank").collect():
@@ -51,6 +52,12 @@ def test_evenly_spread_vectors_on_many_lists(spark):
         assert len(found & set(np.argsort(-scores)[:20].tolist())) >= 19
 
 
+def test_an_id_with_several_vectors_is_returned_once(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [3.0, 0.0]), (2, [1.0, 5.0])]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert [(r.rank, r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(1, 1, 3.0), (2, 2, 1.0)]
+
+
 def test_recall_of_the_graph():
     rng = np.random.default_rng(4)
     points = rng.normal(size=(4000, 16)) + 4 * rng.normal(size=(20, 16))[rng.integers(0, 20, 4000)]
