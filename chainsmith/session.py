@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.ansi.enabled": "true",
+    # Rows may hold whole texts or replies: a batch handed to Python is bounded by its bytes, not only by its rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Nodes may repeat a key in an object; that is still JSON, and the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
