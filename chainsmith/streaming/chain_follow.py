@@ -120,11 +120,13 @@ def _records(accepted: DataFrame, entity: str) -> DataFrame:
     return timed.drop("run_id").withColumnRenamed("requested_number", "number")
 
 
-def _broken_links(fetched: DataFrame, followed: DataFrame, asked: DataFrame, span: int) -> DataFrame:
+def _broken_links(fetched: DataFrame, followed: str, asked: DataFrame, span: int) -> DataFrame:
     """Spans below fetched blocks whose parent is not the followed block there and was not asked for yet."""
     parent = F.col("number").cast("long") - 1
     links = fetched.select("endpoint", parent.alias("number"), "parent_hash").join(asked, FOLLOW_KEY, "left_anti")
-    stored = followed.select("endpoint", F.col("number").cast("long").alias("number"), "hash")
+    links = links.checkpoint(eager=True)
+    stored = ks.read_keys(links.sparkSession, followed, links, FOLLOW_KEY, BY_NUMBER)
+    stored = stored.select("endpoint", F.col("number").cast("long").alias("number"), "hash")
     broken = links.join(stored, FOLLOW_KEY).where("hash != parent_hash")
     return broken.select("endpoint", F.greatest(F.col("number") - span + 1, F.lit(0)).alias("start"), F.col("number").alias("end"))
 
@@ -148,8 +150,8 @@ def apply_polls(
     fetched = _blocks(accepted).withColumn("deeper_than_window", F.lit(False)).checkpoint(eager=True)
     if ks.exists(spark, table):
         ks.finish_swap(spark, table)
-        before, span = ks.read(spark, table), recheck
-        while not (spans := _broken_links(fetched, before, asked, span).checkpoint(eager=True)).isEmpty():
+        span = recheck
+        while not (spans := _broken_links(fetched, table, asked, span).checkpoint(eager=True)).isEmpty():
             below = _span_numbers(spans).select(*FOLLOW_KEY).distinct().join(asked, FOLLOW_KEY, "left_anti")
             below = below.checkpoint(eager=True)
             deeper = _accepted(_requests(below), heads, fetch)
@@ -157,6 +159,7 @@ def apply_polls(
             fetched = fetched.unionByName(_blocks(deeper).withColumn("deeper_than_window", F.lit(True))).checkpoint(eager=True)
             asked = asked.unionByName(below).checkpoint(eager=True)
             span *= 2
+        before = ks.read_keys(spark, table, fetched, FOLLOW_KEY, BY_NUMBER)
         changed = fetched.alias("n").join(before.alias("o"), FOLLOW_KEY).where(F.col("n.hash") != F.col("o.hash"))
         reorgs = changed.select(
             "endpoint", "number", F.col("o.hash").alias("old_hash"), F.col("n.hash").alias("new_hash"), "deeper_than_window"

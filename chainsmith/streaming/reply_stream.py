@@ -62,7 +62,7 @@ def _merge_replies(spark: SparkSession, batch: DataFrame, database: str) -> None
     store = name(database, "latest_replies")
     incoming = _latest_per(batch, REPLY_STORE_KEY)
     if ks.exists(spark, store):
-        stored = ks.read(spark, store).join(incoming.select(*REPLY_STORE_KEY), REPLY_STORE_KEY, "left_semi")
+        stored = ks.read_keys(spark, store, batch, REPLY_STORE_KEY, BY_REQUEST)
         incoming = _latest_per(incoming.unionByName(stored.select(*incoming.columns)), REPLY_STORE_KEY)
     ks.replace_keys(spark, store, incoming, batch.select(*REPLY_STORE_KEY), REPLY_STORE_KEY, BY_REQUEST)
 
@@ -135,7 +135,7 @@ def apply_replies(spark: SparkSession, batch: DataFrame, runs: DataFrame, databa
         return
     _merge_replies(spark, batch, database)
     pairs = batch.select(*PAIR).distinct().checkpoint(eager=True)
-    latest = ks.read(spark, name(database, "latest_replies")).join(pairs, PAIR, "left_semi")
+    latest = ks.read_keys(spark, name(database, "latest_replies"), pairs, PAIR, BY_REQUEST)
     paired = rp.pair_replies(
         latest.where(F.col("source") == "block").drop("source"),
         latest.where(F.col("source") == "receipts").drop("source"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 
 import pytest
@@ -93,6 +94,22 @@ def test_keyed_store_replaces_and_drops_empty_ranges(spark):
     assert sorted(map(tuple, ks.read(spark, table).collect())) == [(1, "a"), (2, "B")]
 
 
+def test_updates_read_only_the_ranges_of_their_keys(spark):
+    table = f"`default`.`ks_{uuid.uuid4().hex[:8]}`"
+    by_number = ks.number_range("n")
+    rows = spark.createDataFrame([(1, "a"), (150_000, "b"), (250_000, "c"), (None, "d")], "n long, v string")
+    ks.replace_keys(spark, table, rows, rows.select("n"), ["n"], by_number)
+    assert ks.ranges_of_keys(rows.select("n"), by_number) == [0, 1, 2]
+    assert ks.ranges_of_keys(rows.select("v"), by_number) is None
+    keys = spark.createDataFrame([(150_000, "x"), (7, "x"), (None, "x")], "n long, v string")
+    found = ks.read_keys(spark, table, keys, ["n"], by_number)
+    assert _rows(found) == [(150_000, "b")]
+    plan = found._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[key_range#\d+L IN \(0,1\)", plan), plan
+    by_text = ks.read_keys(spark, table, keys.select(F.lit("c").alias("v")), ["v"], by_number)
+    assert _rows(by_text) == [(250_000, "c")]
+
+
 def test_landing_round_trip_both_layouts(spark, tmp_path):
     receipts = tables.landed(spark, SMALL, "receipts")
     back = land_and_read(spark, receipts, "receipts", str(tmp_path / "lines"))
