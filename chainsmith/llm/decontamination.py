@@ -19,8 +19,8 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import InitVar, dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsmith.llm.tables import read_table
+from chainsmith.llm.tables import read_table, settle
 from chainsmith.llm.words import ALPHANUMERIC, hash_words, pieces, span_hashes
 
 THRESHOLD = 0.6
@@ -69,26 +69,42 @@ class _Postings:
     block_most: dict[int, float]
 
 
+@dataclass(frozen=True)
+class WordStatistics:
+    """Number of items, their mean and largest length in words, and in how many of them each word stands."""
+
+    items: int
+    mean_length: float
+    longest: int
+    frequency: dict[int, int]
+
+
 @dataclass
 class BenchmarkIndex:
-    """BM25 index of items given as (item_id, text)."""
+    """BM25 index of items given as (item_id, text).
+
+    Where these are only some of the items, ``statistics`` are those of all items, for each word that stands in these.
+    """
 
     entries: list[tuple[int | None, str]]
     threshold: float = THRESHOLD
+    statistics: InitVar[WordStatistics | None] = None
     parts: list[tuple[np.ndarray, np.ndarray]] = field(init=False)
     postings: dict[int, _Postings] = field(init=False)
 
-    def __post_init__(self) -> None:
+    def __post_init__(self, statistics: WordStatistics | None) -> None:
         self.parts = [split_item(text) for _, text in self.entries]
         counts = [Counter(np.concatenate(p).tolist()) for p in self.parts]
         sizes = [c.total() for c in counts]
-        mean = max(1.0, sum(sizes) / max(1, sum(s > 0 for s in sizes)))
-        frequency = Counter(w for c in counts for w in c)
+        if statistics is None:
+            mean = sum(sizes) / max(1, sum(s > 0 for s in sizes))
+            statistics = WordStatistics(len(counts), mean, max(sizes, default=0), Counter(w for c in counts for w in c))
+        frequency, mean = statistics.frequency, max(1.0, statistics.mean_length)
         found: dict[int, list[tuple[int, float]]] = defaultdict(list)
         for item, count in enumerate(counts):
             length = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * sizes[item] / mean)
             weight = {
-                w: math.log(1 + (len(counts) - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (1 + _SATURATION) / (n + length)
+                w: math.log(1 + (statistics.items - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (1 + _SATURATION) / (n + length)
                 for w, n in count.items()
             }
             total = sum(weight.values())
@@ -116,7 +132,7 @@ class BenchmarkIndex:
         self.rare_first = np.cumsum([0, *map(len, rare)])
         self.rare_items = np.array([i for entries in rare for i, _ in entries], np.int64)
         self.rare_shares = np.array([s for entries in rare for _, s in entries])
-        self.longest = max(sizes, default=0)
+        self.longest = statistics.longest
         # A quick test by sixteen bits of the hash keeps most words from being looked up.
         self.maybe = np.zeros(1 << 16, bool)
         self.maybe[self.vocabulary & np.uint64(0xFFFF)] = True
@@ -224,14 +240,39 @@ class BenchmarkIndex:
         return found
 
 
+def _item_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        words = [np.concatenate(split_item(text)).view(np.int64) for text in rows.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([rows.column("shard"), pa.array(words, pa.list_(pa.int64()))], ["shard", "words"])
+
+
+def _shared_statistics(items: DataFrame) -> Callable[[int], WordStatistics]:
+    """For each ``shard`` of the items, the statistics of all items for the words of that shard."""
+    listed = settle(items.select("shard", "text").mapInArrow(_item_words, "shard bigint, words array<bigint>"))
+    size = F.size("words")
+    total, mean, longest = listed.agg(F.count("*"), F.sum(size) / F.greatest(F.count_if(size > 0), F.lit(1)), F.max(size)).first()
+    words = settle(
+        listed.select("shard", F.explode(F.array_distinct("words")).alias("word")).groupBy("word", "shard").agg(F.count("*").alias("n"))
+        .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("shard").alias("shards"))
+    )
+
+    def of_shard(shard: int) -> WordStatistics:
+        own = words.where(F.array_contains("shards", F.lit(shard).cast("bigint"))).select("word", "n").toArrow()
+        return WordStatistics(total, mean, longest, dict(zip(own["word"].to_numpy().view(np.uint64).tolist(), own["n"].to_pylist())))
+
+    return of_shard
+
+
 def _indexes(benchmark: DataFrame, threshold: float) -> Iterator[BenchmarkIndex]:
-    """Indexes of about ``INDEX_BYTES`` of items each, one after the other."""
+    """Indexes of about ``INDEX_BYTES`` of items each, one after the other; all weigh words alike."""
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // INDEX_BYTES
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)).cast("bigint"))
+    statistics = _shared_statistics(items) if shards > 1 else lambda shard: None
     for shard in range(shards):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        yield BenchmarkIndex(sorted(((r[0], r[1]) for r in part.collect()), key=repr), threshold)
+        part = items.where(F.col("shard") == shard)
+        yield BenchmarkIndex(sorted(((r[0], r[1]) for r in part.collect()), key=repr), threshold, statistics(shard))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from chainsmith.llm import decontamination
 from chainsmith.llm.decontamination import BenchmarkIndex, benchmark_leaks
 
 rnd = random.Random(10)
@@ -42,6 +43,22 @@ def test_a_long_item_does_not_change_the_verdict_on_a_short_one(spark):
         assert [(r.doc_id, r.item_id) for r in found.where("item_id = 1").collect()] == [(2, 1)]
 
 
+def test_verdicts_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    # Every other copy lacks some words, so that several stand near the threshold.
+    texts = [(k, " ".join(w for n, w in enumerate(f"{sentence(60)} {t} {sentence(60)}".split()) if k % 2 or n % 7)) for k, t in ITEMS]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([*ITEMS, (70, None), (71, "")], "item_id long, text string")
+
+    def found() -> dict:
+        return {(r.doc_id, r.item_id): pytest.approx(tuple(r)[2:]) for r in benchmark_leaks(docs, items).collect()}
+
+    one = found()
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", sum(len(t) for _, t in ITEMS) // 6)
+    assert len(one) >= 30
+    many = {(r.doc_id, r.item_id): tuple(r)[2:] for r in benchmark_leaks(docs, items).collect()}
+    assert many == one
+
+
 def test_block_max_search_returns_every_item_above_the_threshold():
     index = BenchmarkIndex(ITEMS, threshold=0.35)
     for _ in range(300):
