@@ -4,6 +4,8 @@ Each stage takes the documents its predecessor kept and returns a DataFrame with
 the columns of ``documents``; the last one adds the token ids.  Stages cover all
 rows.  Rows are told apart by a key of their own, so repeated, shared and missing
 doc_ids don't matter: of equal rows one stays, and only the rejected row goes.
+Further columns of any name pass through as they are.  Where documents already
+have a column ``ids``, the token ids are called ``ids_2``, or the next free number.
 """
 
 from __future__ import annotations
@@ -25,9 +27,19 @@ from chainsmith.operators.joins import sized_broadcast
 ROW = "_row_key"
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but those ``used`` under numbered names, so that none clashes with a column of the stage."""
+    return docs.select(*[F.col(f"`{c}`").alias(c if c in used else f"_own_{k}") for k, c in enumerate(docs.columns)])
+
+
+def _given_back(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` under their own names, from rows that had them set aside."""
+    return rows.select(*[F.col(c if c in used else f"_own_{k}").alias(c) for k, c in enumerate(docs.columns)])
+
+
 def _with_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with a key for each row, stored so that every later read sees the same keys."""
-    return stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+    return stage(_set_aside(docs, "doc_id", "text").withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
 
 
 def _by_key(keyed: DataFrame) -> DataFrame:
@@ -47,7 +59,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     written = docs.where(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
         return written
-    return predict_language(written, model).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    predicted = predict_language(_set_aside(written, "text", "lang"), model).withColumn("lang", F.col("lang_pred"))
+    return _given_back(predicted, docs, "text", "lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,24 +70,33 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     members = settle(groups.join(keyed.select(ROW, "doc_id"), ROW))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
     first = members.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW)).select(ROW)
-    return _without(keyed, members.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
+    kept = _without(keyed, members.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
+    return _given_back(kept, docs, "doc_id", "text")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which a benchmark item stands."""
     keyed = _with_keys(docs)
-    return _without(keyed, benchmark_leaks(_by_key(keyed), read_table(spark, sf_dir, "benchmark")))
+    kept = _without(keyed, benchmark_leaks(_by_key(keyed), read_table(spark, sf_dir, "benchmark")))
+    return _given_back(kept, docs, "doc_id", "text")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
-    found = personal_data(docs, train_field(docs)).withColumn("text", masked_text())
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace personal data in the texts by its kind, and set ``n_chars``, if there is one, to the new length."""
+    used = ("text", "n_chars")
+    found = personal_data(_set_aside(docs, *used), train_field(docs)).withColumn("text", masked_text())
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _given_back(found, docs, *used)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``ids``, the token ids of each text."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)).drop("decoded")
+    encoded = encode_texts(_set_aside(docs, "text"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    taken = {c.lower() for c in docs.columns}
+    free = next(n for n in ("ids", *(f"ids_{k}" for k in range(2, len(taken) + 3))) if n not in taken)
+    own = [F.col(c if c == "text" else f"_own_{k}").alias(c) for k, c in enumerate(docs.columns)]
+    return encoded.select(*own, F.col("ids").alias(free))
 
 
 STAGES = [

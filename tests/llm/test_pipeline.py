@@ -34,6 +34,21 @@ def test_documents_without_labels_stay(spark, tmp_path):
     assert sorted(tuple(r) for r in identify_language(spark, docs, str(tmp_path)).collect()) == rows[:2]
 
 
+def test_further_columns_of_any_name_stay(spark, tmp_path):
+    # The address is made up for the test.
+    text = f"{PROSE} Please write to jane.doe@mail.example about it."
+    own = {"score": 0.25, "Spans": "s", "pattern_spans": "p", "lang_pred": "l", "ids": "i", "decoded": "d", "_row_key": 7, "a.b": 1}
+    columns = ", ".join(f"`{c}` {'double' if c == 'score' else 'long' if isinstance(v, int) else 'string'}" for c, v in own.items())
+    docs = spark.createDataFrame([(1, text, "en", *own.values())], f"doc_id long, text string, lang string, {columns}")
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in STAGES:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns[: len(docs.columns)] == docs.columns
+        row = out.first().asDict()
+        assert {c: row[c] for c in own} == own
+    assert out.columns[len(docs.columns) :] == ["ids_2"] and row["ids_2"]
+
+
 def test_rows_with_repeated_shared_or_missing_ids(spark, tmp_path):
     other = "Seven violins were tuned before noon while rain kept falling on the copper roof of the concert hall. "
     third = "Engineers replaced the old bridge bearings because salt had eaten through most of the steel plates. "
