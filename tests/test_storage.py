@@ -247,3 +247,48 @@ def test_daily_activity_survives_a_crash_between_merge_and_refresh(spark, monkey
     monkeypatch.setattr(ll, "refresh_daily", refresh)
     ll.apply_runs(spark, runs.where("run_id = 2"), root, db, daily)
     assert [(str(r.day), r.blocks) for r in ks.read(spark, daily).where("blocks > 0").collect()] == [("2024-03-05", 1)]
+
+
+def _files(folder) -> int:
+    return sum(1 for _ in folder.rglob("part-*"))
+
+
+def test_run_folders_get_few_files(spark, tmp_path):
+    from tests.test_replies import block, ok, receipt, tx
+
+    made_up = [(run, n, ok(block(n, [tx(n, 0)])), ok([receipt(n, 0)])) for run in range(12) for n in range(12)]
+    replies = spark.createDataFrame(made_up, "run_id long, requested_number long, block string, receipts string").select(
+        "*", F.col("requested_number").alias("reply_id"), F.current_timestamp().alias("received_at"), F.lit(None).cast("string").alias("error")
+    )
+    runs = replies.select("run_id", F.current_timestamp().alias("started_at")).distinct()
+    counts = index_job.index_replies(
+        spark, replies.withColumnRenamed("block", "body"), replies.withColumnRenamed("receipts", "body"), runs, str(tmp_path)
+    )
+    assert {(r.run_id, r.accepted_blocks) for r in counts.collect()} == {(run, 12) for run in range(12)}
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name in (*ENTITIES, *(f"landing/{e}" for e in ENTITIES)):
+        assert 12 <= _files(tmp_path / name) < 12 + tasks, name
+
+
+def test_storage_ranges_get_few_files(spark, tmp_path):
+    database = "few_" + uuid.uuid4().hex[:8]
+    wh.ensure_database(spark, database, str(tmp_path))
+    rows = spark.range(0, 12 * ks.RANGE_SIZE, 10_000, 10).selectExpr("id AS n", "'a' AS v").repartition(10)
+    for _ in range(2):
+        ks.replace_keys(spark, f"`{database}`.t", rows, rows.select("n"), ["n"], ks.number_range("n"))
+        assert 12 <= _files(tmp_path / "t") < 12 + 10
+    assert ks.read(spark, f"`{database}`.t").count() == 120
+
+
+def test_pretty_files_may_hold_an_array(spark, tmp_path):
+    records = tables.landed(spark, SMALL, "transactions").where("run_id is not null")
+    options = {"ignoreNullFields": "false", "timestampFormat": landing.TIMESTAMP_FORMAT}
+    record = F.to_json(F.struct(*(f"`{c}`" for c in columns("transactions"))), options)
+    for (run_id,) in records.select("run_id").distinct().collect():
+        texts = records.where(F.col("run_id") == run_id).select(record).collect()
+        folder = tmp_path / f"run_id={run_id}"
+        folder.mkdir()
+        (folder / "all.json").write_text(json.dumps([json.loads(t[0]) for t in texts], indent=2))
+    expected = _rows(records, ["run_id", *columns("transactions")])
+    for layout in ("pretty", "mixed"):
+        assert _rows(landing.read_landing(spark, [str(tmp_path)], "transactions", layout), ["run_id", *columns("transactions")]) == expected
