@@ -126,6 +126,17 @@ class WordEncoder:
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word as the split pattern finds it."""
         shown = (word if word.isascii() and word.isprintable() else "".join(map(self.characters.__getitem__, word.encode()))) + _END
+        # Tokens of which all neighbours stay apart are the encoding, so the longest matches often give it at once.
+        ids, end, before = [], 0, ""
+        for at, (token, length) in self.automaton.iter_long(shown):
+            if at + 1 - length != end or (before and not self.fits[before, token]):
+                break
+            ids.append(self.ids[token])
+            end, before = at + 1, token
+        return ids if end == len(shown) else self._encode_by_prefixes(shown)
+
+    def _encode_by_prefixes(self, shown: str) -> list[int]:
+        """Ids of a word by the last token of each of its prefixes."""
         last: list[str | None] = ["", *[None] * len(shown)]
         for end, (token, length) in self.automaton.iter(shown):
             end += 1
