@@ -53,3 +53,25 @@ def test_scores_against_plain_counts(spark):
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in got) == want
     held_out = [r for r in got if r.doc_id % 3 == 0 and r.doc_id < 300]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_word_order_counts(spark):
+    """Texts made up of words that always follow each other in the same way, in one part and spread over several."""
+    rnd, ring = random.Random(4), [f"w{k}" for k in range(40)]
+    starts = [rnd.randrange(40) for _ in range(200)]
+    rows = [(i, " ".join(ring[(s + k) % 40] for k in range(20))) for i, s in enumerate(starts)]
+    mixed = [(1000 + i, " ".join(rnd.sample(t.split(), 20))) for i, t in rows[:50]]
+    frame = spark.createDataFrame(rows + mixed, "doc_id long, text string")
+    scores = [{r.doc_id: r.score for r in score_texts(frame.repartition(n), F.col("doc_id").between(50, 999)).collect()} for n in (1, 5)]
+    for got in scores:
+        assert all(got[i] > got[1000 + i] + 10 for i in range(50))
+    assert all(abs(scores[0][i] - scores[1][i]) < 0.5 for i in scores[0])
+
+
+def test_probabilities_follow_the_counts_of_pairs(spark):
+    learned = [(i, t) for i, t in enumerate(["a b", "a b", "a c", "b", "c a", ""] * 50)]
+    frame = spark.createDataFrame([*learned, (1000, "a"), (1001, "b"), (1002, "c"), (1003, "")], "doc_id long, text string")
+    got = {r.doc_id: 10**r.score for r in score_texts(frame, F.col("doc_id") < 1000).collect()}
+    # Of 6 texts 3 begin with "a", and of 4 times "a" one is the last word; and so on.
+    want = {1000: 3 / 6 * 1 / 4, 1001: 1 / 6, 1002: 1 / 6 * 1 / 2, 1003: 1 / 6}
+    assert all(abs(got[i] / p - 1) < 0.1 for i, p in want.items())
