@@ -97,7 +97,7 @@ def classify(replies: DataFrame) -> DataFrame:
 
 def result_transactions(result: str = "block_result", items: str = "block_items") -> Column:
     """The transactions of a block result, whatever its size; null when it has no such array."""
-    return F.coalesce(F.col(items), jv.as_array(jv.field(F.col(result), "transactions")))
+    return F.coalesce(F.col(items), F.try_variant_get(F.col(result), "$.transactions", "array<variant>"))
 
 
 def result_receipts(result: str = "receipts_result", items: str = "receipts_items") -> Column:
@@ -221,22 +221,14 @@ def rejections(paired: DataFrame) -> DataFrame:
     )
 
 
-def typed_value(obj: Column, f: Field) -> Column:
-    """Decode one wire field of a validated object into its table type.
+def wire_value(obj: Column, f: Field) -> Column:
+    """One wire field of a validated object: a list in its table type, anything else as the text that was sent.
 
     Validation has already proven every scalar field a JSON string (or an
     absent / null optional), so the string is read directly.
     """
-    path = "$." + f.wire
     if f.kind in (TEXT, QTY, TIME, STATUS):
-        text = F.try_variant_get(obj, path, "string")
-        if f.kind == TEXT:
-            return text
-        if f.kind == QTY:
-            return hx.decode_quantity(text)
-        if f.kind == TIME:
-            return hx.decode_block_time(text)
-        return hx.decode_status(text)
+        return F.try_variant_get(obj, "$." + f.wire, "string")
     if f.kind == TEXT_LIST:
         # Strings are copied; any other element is kept as its JSON text.
         return F.transform(
@@ -249,19 +241,32 @@ def typed_value(obj: Column, f: Field) -> Column:
     raise ValueError(f.kind)
 
 
-def typed_fields(obj: Column, entity: str) -> list[Column]:
-    return [typed_value(obj, f).alias(f.column) for f in wire_fields(entity)]
+def decoded(value: Column, f: Field) -> Column:
+    """A field read by ``wire_value`` in its table type."""
+    decode = {QTY: hx.decode_quantity, TIME: hx.decode_block_time, STATUS: hx.decode_status}.get(f.kind)
+    return decode(value) if decode else value
+
+
+def typed_rows(rows: DataFrame, keep: list[str], obj: str, entity: str) -> DataFrame:
+    """The columns ``keep``, and the typed fields of the object in the column ``obj``.
+
+    Every look into an object copies it as a whole, and decoding looks at its text several times.  So each field is
+    read once, in a step of its own.
+    """
+    fields = wire_fields(entity)
+    read = rows.select(*keep, *(wire_value(F.col(obj), f).alias(f.column) for f in fields))
+    return read.select(*keep, *(decoded(F.col(f.column), f).alias(f.column) for f in fields))
 
 
 def typed_blocks(accepted_pairs: DataFrame, with_place: bool = False) -> DataFrame:
     """One typed block per accepted (run_id, number), in table column order, with run_id first."""
-    place = ["requested_number", F.lit(0).alias("_pos")] if with_place else []
-    return accepted_pairs.select("run_id", *place, *typed_fields(F.col("block_result"), "blocks"))
+    rows = accepted_pairs.withColumn("_pos", F.lit(0)) if with_place else accepted_pairs
+    return typed_rows(rows, ["run_id", *(PLACE if with_place else [])], "block_result", "blocks")
 
 
 def typed_block_fields(*names: str) -> list[Column]:
     """Some columns of the typed block, read from ``block_result``."""
-    return [typed_value(F.col("block_result"), f).alias(f.column) for f in wire_fields("blocks") if f.column in names]
+    return [decoded(wire_value(F.col("block_result"), f), f).alias(f.column) for f in wire_fields("blocks") if f.column in names]
 
 
 def _exploded(accepted_pairs: DataFrame, array: Column, keep: list[str], outer: bool = False) -> DataFrame:
@@ -272,13 +277,18 @@ def _exploded(accepted_pairs: DataFrame, array: Column, keep: list[str], outer:
     """
     block = F.col("block_result")
     explode = F.posexplode_outer if outer else F.posexplode
-    return accepted_pairs.select(
+    # What the elements need of their block is read before they are taken apart: no element carries the whole block.
+    blocks = accepted_pairs.select(
         "run_id",
         *keep,
-        hx.decode_quantity(F.try_variant_get(block, "$.number", "string")).alias("_own_number"),
-        hx.decode_block_time(F.try_variant_get(block, "$.timestamp", "string")).alias("_own_time"),
-        explode(array).alias("_pos", "_obj"),
+        F.try_variant_get(block, "$.number", "string").alias("_number"),
+        F.try_variant_get(block, "$.timestamp", "string").alias("_time"),
+        array.alias("_objects"),
+    )
+    timed = blocks.select(
+        "run_id", *keep, hx.decode_quantity("_number").alias("_own_number"), hx.decode_block_time("_time").alias("_own_time"), "_objects"
     )
+    return timed.select("run_id", *keep, "_own_number", "_own_time", explode("_objects").alias("_pos", "_obj"))
 
 
 def attach_block_time(rows: DataFrame, blocks: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -308,16 +318,14 @@ def transaction_rows(accepted_pairs: DataFrame, keep: list[str] | None = None, o
     """Typed transactions before the time lookup, with their own block's number and time."""
     keep = keep or []
     exploded = _exploded(accepted_pairs, result_transactions(), keep, outer)
-    return exploded.select(
-        "run_id", *keep, "_own_number", "_own_time", "_pos", *typed_fields(F.col("_obj"), "transactions")
-    )
+    return typed_rows(exploded, ["run_id", *keep, "_own_number", "_own_time", "_pos"], "_obj", "transactions")
 
 
 def receipt_rows(accepted_pairs: DataFrame, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
     """Typed receipts before the time lookup, with their own block's number and time."""
     keep = keep or []
     exploded = _exploded(accepted_pairs, result_receipts(), keep, outer)
-    return exploded.select("run_id", *keep, "_own_number", "_own_time", "_pos", *typed_fields(F.col("_obj"), "receipts"))
+    return typed_rows(exploded, ["run_id", *keep, "_own_number", "_own_time", "_pos"], "_obj", "receipts")
 
 
 def _timed(rows: DataFrame, entity: str, blocks: DataFrame | None, keep: list[str]) -> DataFrame:

@@ -146,7 +146,7 @@ def apply_replies(spark: SparkSession, batch: DataFrame, runs: DataFrame, databa
     ks.replace_keys(spark, name(database, "verdicts"), verdicts, pairs, PAIR, BY_REQUEST)
 
     acc = rp.accepted(paired)
-    blocks = acc.select("run_id", "requested_number", *rp.typed_fields(F.col("block_result"), "blocks"))
+    blocks = rp.typed_rows(acc, ["run_id", "requested_number"], "block_result", "blocks")
     ks.replace_keys(spark, name(database, "blocks"), blocks, pairs, PAIR, BY_REQUEST)
     tx_cols = [f.column for f in wire_fields("transactions")]
     rc_cols = [f.column for f in wire_fields("receipts")]

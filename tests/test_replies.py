@@ -151,6 +151,13 @@ def test_typed_receipts(scenario):
     assert rcs["0xt10_0"].logs == ['{"address":"0xc","data":"0x","topics":["0xaa"]}']
 
 
+@pytest.mark.parametrize("rows", [rp.transaction_rows, rp.receipt_rows])
+def test_elements_do_not_carry_their_whole_block(scenario, rows):
+    plan = rows(rp.accepted(scenario))._jdf.queryExecution().executedPlan().toString()
+    explodes = [line for line in plan.splitlines() if "Generate posexplode" in line]
+    assert explodes and not any("_result" in line for line in explodes)
+
+
 def test_partition_count_does_not_change_results(spark, scenario):
     acc = rp.accepted(scenario)
     base = sorted(map(tuple, rp.typed_transactions(acc).collect()))
