@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from chainsmith.functions import rpc
 from chainsmith.plans.load_job import load_landing_folders
 from chainsmith.plans.restart import resume_runs
 from chainsmith.schemas import BLOCK_FIELDS, LOGS, QTY, TEXT, TX_LIST, TEXT_LIST, TIME
-from chainsmith.sources.landing import read_landing
+from chainsmith.session import side_by_side
+from chainsmith.sources.landing import land, read_landing
 
 VALUES = {QTY: 7, TEXT: "0xab", TIME: "2024-05-06T07:08:09Z", TEXT_LIST: [], TX_LIST: ["0x1", "0x2"], LOGS: []}
 WIRE = {QTY: "0x7", TEXT: "0xab", TIME: "0x6638814a", TEXT_LIST: [], TX_LIST: []}
@@ -81,3 +83,23 @@ def test_a_second_restart_asks_only_for_what_is_still_missing(spark, tmp_path):
     assert asked == [[10, 11], [10]]
     landed = read_landing(spark, [str(tmp_path / "blocks")], "blocks", "mixed").collect()
     assert sorted((r.run_id, int(r.number)) for r in landed) == [(1, 10), (1, 11), (2, 11)]
+
+
+def test_blocks_of_a_small_run_land_in_one_file(spark, tmp_path):
+    write(tmp_path / "given", lines="\n".join(json.dumps(block(n)) for n in range(100, 160)))
+    rows = read_landing(spark, [str(tmp_path / "given")], "blocks", "lines").withColumn("run_id", F.lit(3))
+    land(rows, "blocks", str(tmp_path))
+    assert len(list((tmp_path / "blocks" / "run_id=3").glob("*.json"))) == 1
+    assert read_landing(spark, [str(tmp_path / "blocks")], "blocks", "lines").count() == 60
+
+
+def test_jobs_run_side_by_side_and_a_failure_is_raised(spark):
+    meeting = threading.Barrier(2, timeout=60)
+
+    def job(name: str) -> int:
+        meeting.wait()  # only passed when both run at once
+        return spark.range(len(name)).count()
+
+    assert side_by_side(spark, job, ["ab", "abc"]) == {"ab": 2, "abc": 3}
+    with pytest.raises(KeyError):
+        side_by_side(spark, {}.__getitem__, ["ab"])
