@@ -292,3 +292,16 @@ def test_pretty_files_may_hold_an_array(spark, tmp_path):
     expected = _rows(records, ["run_id", *columns("transactions")])
     for layout in ("pretty", "mixed"):
         assert _rows(landing.read_landing(spark, [str(tmp_path)], "transactions", layout), ["run_id", *columns("transactions")]) == expected
+
+
+def test_many_run_folders_are_listed_by_few_tasks(spark, tmp_path):
+    folder, context = str(tmp_path / "by-run"), spark.sparkContext
+    spark.range(150).withColumnRenamed("id", "run_id").withColumn("n", F.lit(1)).coalesce(1).write.partitionBy("run_id").parquet(folder)
+    context.setJobGroup("list-run-folders", "reading the folders of 150 runs")
+    try:
+        assert spark.read.parquet(folder).count() == 150
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("list-run-folders") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
