@@ -17,6 +17,8 @@ from chainsmith.session import scratch_path
 from chainsmith.sources import keyed_store as ks
 from chainsmith.sources import landing, tables
 from chainsmith.sources import warehouse as wh
+from chainsmith.sources.paths import matching_paths
+from chainsmith.streaming import landing_load
 from tests.conftest import data_root
 
 SMALL = str(data_root() / "sf0.001")
@@ -305,3 +307,23 @@ def test_many_run_folders_are_listed_by_few_tasks(spark, tmp_path):
     tracker = context.statusTracker()
     stages = [s for job in tracker.getJobIdsForGroup("list-run-folders") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
+
+
+def test_landing_stream_lists_all_runs_of_a_batch_at_once(spark, tmp_path, monkeypatch):
+    listed = []
+
+    def counted(session, pattern):
+        listed.append(pattern)
+        return matching_paths(session, pattern)
+
+    monkeypatch.setattr(landing_load, "matching_paths", counted)
+    root, database = str(tmp_path / "landing"), _new_database(spark)
+    # Runs made up for the test: six copies of one block under numbers and runs of their own.
+    one = tables.landed(spark, SMALL, "blocks").limit(1).drop("run_id", "number")
+    blocks = one.crossJoin(spark.range(6).select(F.col("id").alias("run_id"), F.col("id").cast("decimal(20,0)").alias("number")))
+    runs = blocks.select("run_id", F.col("datetime").alias("started_at"), F.lit("lines").alias("layout"))
+    landing.land(blocks, "blocks", root)
+    landing_load.apply_runs(spark, runs, root, database)
+    stored = spark.table(landing_load.table_name(database, "blocks"))
+    assert sorted(r["run_id"] for r in stored.collect()) == list(range(6))
+    assert len(listed) == 4
